@@ -45,6 +45,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, replacing one that is already there."""
     fs, hpath = _fs_path(spark, path)
