@@ -670,3 +670,81 @@ LOAD_DATES_SQL = f"""
 SELECT location, {report_date_sql('date')} AS date, total_vaccinations, new_vaccinations
 FROM vaccinations WHERE {report_date_sql('date')} IS NOT NULL
 """
+
+
+# --- forecasting --------------------------------------------------------------
+
+FORECAST_SCHEMA = T.StructType([
+    T.StructField("location", T.StringType()),
+    T.StructField("last_observed_date", T.DateType()),
+    T.StructField("last_total_cases", T.DoubleType()),
+    T.StructField("horizon_days", T.IntegerType()),
+    T.StructField("forecast_date", T.DateType()),
+    T.StructField("forecast_total_cases", T.DoubleType()),
+    T.StructField("alpha", T.DoubleType()),
+    T.StructField("beta", T.DoubleType()),
+])
+
+SMOOTHING_GRID = tuple(round(0.1 * i, 1) for i in range(1, 10))
+
+
+def _holt_forecaster(horizon: int):
+    """A per-location function fitting Holt's linear exponential smoothing.
+
+    The smoothing weights are chosen from ``SMOOTHING_GRID`` by the smallest
+    sum of squared one-step-ahead errors, all grid points evaluated together
+    as numpy vectors. The input is one location's daily series (bounded by
+    the calendar), so each call is small.
+    """
+    import numpy as np
+    import pandas as pd
+
+    grid = np.array([(a, b) for a in SMOOTHING_GRID for b in SMOOTHING_GRID])
+
+    def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        y = pdf["total_cases"].to_numpy(dtype=float)
+        if len(y) < 3:
+            return pd.DataFrame(columns=FORECAST_SCHEMA.fieldNames())
+        alpha, beta = grid[:, 0], grid[:, 1]
+        level = np.full(len(grid), y[0])
+        trend = np.full(len(grid), y[1] - y[0])
+        sse = np.zeros(len(grid))
+        for value in y[1:]:
+            predicted = level + trend
+            sse += (value - predicted) ** 2
+            new_level = alpha * value + (1 - alpha) * predicted
+            trend = beta * (new_level - level) + (1 - beta) * trend
+            level = new_level
+        best = int(np.argmin(sse))
+        last_date = pd.Timestamp(pdf["date"].iloc[-1])
+        steps = np.arange(1, horizon + 1)
+        return pd.DataFrame({
+            "location": pdf["location"].iloc[0],
+            "last_observed_date": last_date.date(),
+            "last_total_cases": y[-1],
+            "horizon_days": steps.astype("int32"),
+            "forecast_date": [(last_date + pd.Timedelta(days=int(h))).date() for h in steps],
+            "forecast_total_cases": level[best] + steps * trend[best],
+            "alpha": float(alpha[best]),
+            "beta": float(beta[best]),
+        })
+
+    return forecast
+
+
+def case_forecast(deaths: DataFrame, horizon_days: int = 28) -> DataFrame:
+    """Forecast each country's total cases for the next ``horizon_days`` days.
+
+    Exponential smoothing with a trend (Holt's method), the model family that
+    BI dashboards fit automatically. The daily series is the greatest
+    reported total per country and day; the recursion needs one location's
+    ordered series, so it runs per location in ``applyInPandas``.
+    """
+    series = (countries(deaths).where(F.col("total_cases").isNotNull())
+              .groupBy("location", "date").agg(F.max("total_cases").alias("total_cases")))
+    return series.groupBy("location").applyInPandas(_holt_forecaster(horizon_days), FORECAST_SCHEMA)
+
+
+def run_case_forecast(spark, folder):
+    return case_forecast(_deaths(spark, folder))

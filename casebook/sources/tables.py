@@ -89,12 +89,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the Parquet files at ``path`` as a stream with the declared schema of ``name``.
+def stream_table(spark: SparkSession, folder: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a stream with its declared schema.
 
-    ``path`` may be a folder that new files land in, or one file.
+    ``folder`` is a landing folder; every file named ``<name>*.parquet`` that
+    appears in it is read once, in arrival order, so new files extend the
+    stream and a restarted query picks up where its checkpoint left off.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
