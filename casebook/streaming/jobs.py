@@ -45,14 +45,18 @@ def _schema(**fields) -> T.StructType:
 
 # --- purchases --------------------------------------------------------------
 
-def ingest_purchases(spark: SparkSession, landing: str, target: str, checkpoint: str) -> DataFrame:
+def ingest_purchases(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                     files_per_batch: int | None = None) -> DataFrame:
     """Append arriving purchases, unchanged, to a table partitioned by order_date.
 
     The file sink's commit log makes the append exactly-once across restarts;
     late rows land in their own day's partition, undated rows in the NULL one.
     """
-    rows = stream_table(spark, landing, "purchases")
-    _run(rows.writeStream.format("parquet").option("path", target).partitionBy("order_date"), checkpoint)
+    rows = stream_table(spark, landing, "purchases", files_per_batch)
+    # One task per day within a batch: one file per day and batch instead of
+    # one per day and input split.
+    by_day = rows.repartition("order_date")
+    _run(by_day.writeStream.format("parquet").option("path", target).partitionBy("order_date"), checkpoint)
     return spark.read.schema(PURCHASES).parquet(target).select(*PURCHASES.fieldNames())
 
 
@@ -68,7 +72,8 @@ def _daily_from(day_customer: DataFrame) -> DataFrame:
         F.count("customer_id").alias("customers"))
 
 
-def daily_revenue(spark: SparkSession, landing: str, menu: DataFrame, work: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, landing: str, menu: DataFrame, work: str,
+                  files_per_batch: int | None = None) -> DataFrame:
     """Units, revenue and distinct customers per order day, late rows included.
 
     State is kept per (day, customer), which makes the distinct-customer
@@ -92,7 +97,7 @@ def daily_revenue(spark: SparkSession, landing: str, menu: DataFrame, work: str)
         tables.commit(batch_id, {"day_customer": state, "daily": daily})
         state.unpersist()
 
-    _run(stream_table(spark, landing, "purchases").writeStream.foreachBatch(merge), f"{work}/checkpoint")
+    _run(stream_table(spark, landing, "purchases", files_per_batch).writeStream.foreachBatch(merge), f"{work}/checkpoint")
     return tables.read("daily")
 
 
@@ -100,7 +105,8 @@ LATE_ROW = _schema(customer_id=T.StringType(), order_date=T.DateType(), product_
                    recorded_at=T.TimestampType(), reason=T.StringType())
 
 
-def late_quarantine(spark: SparkSession, landing: str, work: str, late_after_days: int = 3) -> DataFrame:
+def late_quarantine(spark: SparkSession, landing: str, work: str, late_after_days: int = 3,
+                    files_per_batch: int | None = None) -> DataFrame:
     """Split arriving purchases into on-time rows and quarantined late or undated rows.
 
     A row is late when it landed at or after midnight (UTC) starting
@@ -120,7 +126,7 @@ def late_quarantine(spark: SparkSession, landing: str, work: str, late_after_day
             "quarantine": tagged.where(F.col("reason").isNotNull()),
         })
 
-    _run(stream_table(spark, landing, "purchases").writeStream.foreachBatch(split), f"{work}/checkpoint")
+    _run(stream_table(spark, landing, "purchases", files_per_batch).writeStream.foreachBatch(split), f"{work}/checkpoint")
     return log.read("quarantine")
 
 
@@ -135,7 +141,8 @@ HOURLY = _schema(window_start=T.TimestampType(), window_end=T.TimestampType(), a
                  late_arrivals=T.LongType(), customers=T.LongType())
 
 
-def hourly_arrivals(spark: SparkSession, landing: str, work: str, late_after_days: int = 2) -> DataFrame:
+def hourly_arrivals(spark: SparkSession, landing: str, work: str, late_after_days: int = 2,
+                    files_per_batch: int | None = None) -> DataFrame:
     """Arrivals, late arrivals and distinct customers per UTC hour of landing time."""
     tables = VersionedTables(spark, f"{work}/tables", {"hour_customer": HOUR_CUSTOMER, "hourly": HOURLY})
 
@@ -159,7 +166,7 @@ def hourly_arrivals(spark: SparkSession, landing: str, work: str, late_after_day
         tables.commit(batch_id, {"hour_customer": state, "hourly": hourly})
         state.unpersist()
 
-    _run(stream_table(spark, landing, "purchases").writeStream.foreachBatch(merge), f"{work}/checkpoint")
+    _run(stream_table(spark, landing, "purchases", files_per_batch).writeStream.foreachBatch(merge), f"{work}/checkpoint")
     return tables.read("hourly")
 
 
@@ -167,14 +174,15 @@ CUSTOMER_POINTS = _schema(customer_id=T.StringType(), lifetime_points_earned=T.L
                           last_recorded=T.TimestampType())
 
 
-def customer_points(spark: SparkSession, landing: str, menu: DataFrame, work: str) -> DataFrame:
+def customer_points(spark: SparkSession, landing: str, menu: DataFrame, work: str,
+                    files_per_batch: int | None = None) -> DataFrame:
     """Lifetime points per customer kept current as purchases arrive.
 
     Spark's state store holds the running sum and latest landing time per
     customer (update mode); each batch upserts only the changed customers.
     """
     tables = VersionedTables(spark, f"{work}/tables", {"points": CUSTOMER_POINTS})
-    rows = stream_table(spark, landing, "purchases").where(F.col("customer_id").isNotNull())
+    rows = stream_table(spark, landing, "purchases", files_per_batch).where(F.col("customer_id").isNotNull())
     counted = rows.join(menu.select("product_id", "product_name", "price"), "product_id", "inner")
     running = counted.groupBy("customer_id").agg(
         F.sum(loyalty.standard_points()).alias("lifetime_points_earned"),
@@ -198,7 +206,7 @@ PROFILE = _schema(customer_id=T.StringType(), total_spent=T.LongType(), days_vis
 
 
 def merge_customer_profiles(spark: SparkSession, landing: str, menu: DataFrame, members: DataFrame,
-                            work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                            work: str, files_per_batch: int | None = None) -> DataFrame:
     """Maintain the customer profile table by merging each batch of purchases.
 
     The per-(customer, day) facts are additive, so a batch's facts are summed
@@ -221,7 +229,7 @@ def merge_customer_profiles(spark: SparkSession, landing: str, menu: DataFrame,
         tables.commit(batch_id, {"day_facts": facts, "profile": profile})
         facts.unpersist()
 
-    source = stream_table(spark, landing, "purchases", max_files_per_trigger)
+    source = stream_table(spark, landing, "purchases", files_per_batch)
     _run(source.writeStream.foreachBatch(merge), f"{work}/checkpoint")
     return tables.read("profile")
 
@@ -234,7 +242,7 @@ GLOBAL_DAILY = _schema(date=T.DateType(), new_cases=T.LongType(), new_deaths=T.L
                        countries_reporting=T.LongType())
 
 
-def global_daily(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def global_daily(spark: SparkSession, landing: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Daily worldwide new cases and deaths over country rows, in any arrival order.
 
     State is the per-(location, day) maximum, which repeated or reordered
@@ -258,7 +266,7 @@ def global_daily(spark: SparkSession, landing: str, work: str) -> DataFrame:
         tables.commit(batch_id, {"location_day": state, "daily": daily})
         state.unpersist()
 
-    _run(stream_table(spark, landing, "covid_deaths").writeStream.foreachBatch(merge), f"{work}/checkpoint")
+    _run(stream_table(spark, landing, "covid_deaths", files_per_batch).writeStream.foreachBatch(merge), f"{work}/checkpoint")
     return tables.read("daily")
 
 
@@ -271,7 +279,8 @@ UNREADABLE = _schema(location=T.StringType(), raw_date=T.StringType(), total_vac
                      new_vaccinations=T.LongType())
 
 
-def vaccination_rolling(spark: SparkSession, landing: str, deaths: DataFrame, work: str) -> DataFrame:
+def vaccination_rolling(spark: SparkSession, landing: str, deaths: DataFrame, work: str,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Running vaccinations per country, extended as export rows arrive in any order.
 
     Arriving rows pair with the static country rows of the same location and
@@ -305,13 +314,13 @@ def vaccination_rolling(spark: SparkSession, landing: str, deaths: DataFrame, wo
         tables.commit(batch_id, {"pairs": pairs, "rolling": rolling, "quarantine": quarantine})
         pairs.unpersist()
 
-    _run(stream_table(spark, landing, "vaccinations").writeStream.foreachBatch(merge), f"{work}/checkpoint")
+    _run(stream_table(spark, landing, "vaccinations", files_per_batch).writeStream.foreachBatch(merge), f"{work}/checkpoint")
     return tables.read("rolling")
 
 
 # --- housing ----------------------------------------------------------------
 
-def dedup_sales(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def dedup_sales(spark: SparkSession, landing: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep, per repeated sale, the record with the smallest unique_id as records arrive.
 
     Spark's state store keeps the current smallest record per repeat key
@@ -321,7 +330,7 @@ def dedup_sales(spark: SparkSession, landing: str, work: str) -> DataFrame:
     tables = VersionedTables(spark, f"{work}/tables", {"sales": HOUSING})
     key = housing_plans.REPEAT_KEY
     others = [c for c in HOUSING.fieldNames() if c not in key and c != "unique_id"]
-    rows = stream_table(spark, landing, "housing")
+    rows = stream_table(spark, landing, "housing", files_per_batch)
     best = rows.groupBy(*key).agg(F.min(F.struct("unique_id", *others)).alias("__row"))
     current = best.select(*[F.col(c) if c in key else F.col(f"__row.{c}") for c in HOUSING.fieldNames()])
 
@@ -377,3 +386,52 @@ def run_vaccination_rolling(spark, folder):
 
 def run_housing_dedup(spark, folder):
     return dedup_sales(spark, folder, job_folder(spark, "housing_dedup", folder))
+
+
+# --- the same answers as batch SQL, for the tests ---------------------------
+
+INGEST_SQL = "SELECT customer_id, order_date, product_id, recorded_at FROM purchases"
+
+DAILY_REVENUE_SQL = """
+SELECT p.order_date, COUNT(*) AS units, COALESCE(SUM(m.price), 0) AS revenue,
+       COUNT(DISTINCT p.customer_id) AS customers
+FROM purchases p JOIN menu m ON p.product_id = m.product_id
+WHERE p.order_date IS NOT NULL GROUP BY 1
+"""
+
+LATE_QUARANTINE_SQL = """
+SELECT customer_id, order_date, product_id, recorded_at,
+       CASE WHEN order_date IS NULL THEN 'no_date' ELSE 'late' END AS reason
+FROM purchases
+WHERE order_date IS NULL OR recorded_at >= CAST(order_date + 3 AS TIMESTAMP) AT TIME ZONE 'UTC'
+"""
+
+HOURLY_ARRIVALS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, recorded_at AT TIME ZONE 'UTC') AS window_start,
+       time_bucket(INTERVAL 1 HOUR, recorded_at AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS window_end,
+       COUNT(*) AS arrivals,
+       COUNT(*) FILTER (WHERE recorded_at >= CAST(order_date + 2 AS TIMESTAMP) AT TIME ZONE 'UTC') AS late_arrivals,
+       COUNT(DISTINCT customer_id) AS customers
+FROM purchases GROUP BY 1, 2
+"""
+
+CUSTOMER_POINTS_SQL = """
+SELECT p.customer_id,
+       SUM(m.price * CASE WHEN m.product_name = 'sushi' THEN 20 ELSE 10 END) AS lifetime_points_earned,
+       MAX(p.recorded_at) AS last_recorded
+FROM purchases p JOIN menu m ON p.product_id = m.product_id
+WHERE p.customer_id IS NOT NULL GROUP BY 1
+"""
+
+GLOBAL_DAILY_SQL = """
+WITH d AS (SELECT location, date, MAX(new_cases) AS nc, MAX(new_deaths) AS nd
+           FROM covid_deaths WHERE continent IS NOT NULL GROUP BY 1, 2)
+SELECT date, SUM(nc) AS new_cases, SUM(nd) AS new_deaths, COUNT(*) AS countries_reporting FROM d GROUP BY 1
+"""
+
+HOUSING_DEDUP_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY parcel_id, property_address, sale_price, sale_date, legal_reference
+                               ORDER BY unique_id) AS rn FROM housing)
+WHERE rn = 1
+"""
