@@ -53,10 +53,10 @@ def ingest_purchases(spark: SparkSession, landing: str, target: str, checkpoint:
     late rows land in their own day's partition, undated rows in the NULL one.
     """
     rows = stream_table(spark, landing, "purchases", files_per_batch)
-    # One task per day within a batch: one file per day and batch instead of
-    # one per day and input split.
-    by_day = rows.repartition("order_date")
-    _run(by_day.writeStream.format("parquet").option("path", target).partitionBy("order_date"), checkpoint)
+    # No shuffle before the write: each input split writes the days it holds.
+    # Arrivals cover few days per split, and a hot day stays spread over the
+    # splits instead of landing in one task as a shuffle on order_date would.
+    _run(rows.writeStream.format("parquet").option("path", target).partitionBy("order_date"), checkpoint)
     return spark.read.schema(PURCHASES).parquet(target).select(*PURCHASES.fieldNames())
 
 
