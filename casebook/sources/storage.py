@@ -17,6 +17,7 @@ import hashlib
 import os
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,19 +76,29 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
 
 def publish_tables(spark: SparkSession, base: str, tables: dict[str, DataFrame],
                    fmt: str = "parquet", options: dict | None = None,
-                   partition_by: dict[str, list[str]] | None = None) -> str:
+                   partition_by: dict[str, list[str]] | None = None,
+                   concurrent_writes: int = 4) -> str:
     """Write several tables as one committed run under ``base``.
 
+    The tables are written as concurrent Spark jobs (at most
+    ``concurrent_writes`` at a time), so small answer tables share the
+    executors instead of leaving most of them idle one job after another.
     The run becomes visible to :func:`latest_run` only after every table has
-    been written. Returns the run folder.
+    been written; if any write fails, no marker is placed. Returns the run
+    folder.
     """
     run = f"{base.rstrip('/')}/run={new_version_id()}"
-    for name, frame in tables.items():
-        writer = frame.write.mode("overwrite").format(fmt).options(**(options or {}))
+
+    def write(name: str) -> None:
+        writer = tables[name].write.mode("overwrite").format(fmt).options(**(options or {}))
         cols = (partition_by or {}).get(name)
         if cols:
             writer = writer.partitionBy(*cols)
         writer.save(f"{run}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrent_writes, len(tables)))) as pool:
+        for done in [pool.submit(write, name) for name in tables]:
+            done.result()
     write_marker(spark, f"{run}/{COMMIT_MARKER}")
     return run
 
