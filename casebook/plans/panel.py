@@ -190,10 +190,23 @@ def rolling_vaccinations(deaths: DataFrame, vaccinations: DataFrame) -> DataFram
          .select("location", "date", "new_vaccinations"))
     c = countries(deaths).select("continent", "location", "date", "population")
     pairs = c.join(v, ["location", "date"], "inner")
-    w = (Window.partitionBy("location").orderBy("date")
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return pairs.select("continent", "location", "date", "population", "new_vaccinations",
-                        F.sum("new_vaccinations").over(w).alias("rolling_people_vaccinated"))
+    return with_running_vaccinations(pairs).select(
+        "continent", "location", "date", "population", "new_vaccinations", "rolling_people_vaccinated")
+
+
+def with_running_vaccinations(pairs: DataFrame) -> DataFrame:
+    """Add ``rolling_people_vaccinated``: the sum of ``new_vaccinations`` over
+    the row's location up to and including its day, NULLs skipped.
+
+    The running sum runs over one pre-summed row per location and day, so a
+    location with very many rows never lands whole in one window task; the
+    totals join back on (location, date), the key the pairs are already
+    partitioned by. ``pairs`` has non-NULL location and date.
+    """
+    per_day = pairs.groupBy("location", "date").agg(F.sum("new_vaccinations").alias("__day_total"))
+    w = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_day.select("location", "date", F.sum("__day_total").over(w).alias("rolling_people_vaccinated"))
+    return pairs.join(running, ["location", "date"], "inner")
 
 
 ROLLING_VACCINATIONS_SQL = f"""

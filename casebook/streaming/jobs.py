@@ -19,7 +19,7 @@ the same function again and it continues from its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ from casebook.functions.columns import recorded_late
 from casebook.functions.dates import parse_report_date
 from casebook.operators.merge import replace_keys
 from casebook.plans import housing as housing_plans
-from casebook.plans import loyalty
+from casebook.plans import loyalty, panel
 from casebook.sources.storage import job_folder
 from casebook.sources.tables import HOUSING, PURCHASES, read_table, stream_table
 from casebook.streaming.state import BatchAppendLog, VersionedTables
@@ -304,10 +304,7 @@ def vaccination_rolling(spark: SparkSession, landing: str, deaths: DataFrame, wo
         delta = country_days.join(readable, ["location", "date"], "inner").select(*PAIR.fieldNames())
         pairs = tables.read("pairs", before=batch_id).unionByName(delta).persist()
         touched = delta.select("location").distinct()
-        w = (Window.partitionBy("location").orderBy("date")
-             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        recomputed = pairs.join(touched, "location", "left_semi").withColumn(
-            "rolling_people_vaccinated", F.sum("new_vaccinations").over(w))
+        recomputed = panel.with_running_vaccinations(pairs.join(touched, "location", "left_semi"))
         previous = tables.read("rolling", before=batch_id)
         rolling = previous.join(touched, "location", "left_anti").unionByName(recomputed)
         quarantine = tables.read("quarantine", before=batch_id).unionByName(unreadable)
