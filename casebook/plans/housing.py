@@ -129,6 +129,36 @@ FROM c
 
 FLAG_PROFILE_SQL = "SELECT sold_as_vacant, COUNT(sold_as_vacant) AS n FROM housing GROUP BY 1"
 
+
+def inspect_derived_columns(housing: DataFrame) -> DataFrame:
+    """Each sale's raw columns beside the columns the cleaning steps derive.
+
+    The check a cleaner runs between steps: the filled property address next
+    to its street and city, the owner address next to its street, city and
+    state, and the vacancy flag next to its recoded value, one row per input
+    row. Every step is a projection, so the scan reads only these columns.
+    """
+    derived = recode_flag(add_owner_split(add_property_split(fill_address(housing))))
+    return derived.select("unique_id", "property_address", "property_split_address", "property_split_city",
+                          "owner_address", "owner_split_address", "owner_split_city", "owner_split_state",
+                          "sold_as_vacant", "sold_as_vacant_corrected")
+
+
+INSPECT_DERIVED_SQL = f"""
+WITH a AS (SELECT *, instr(property_address, ',') AS pp, instr(owner_address, ',') AS p FROM ({FILLED_SQL})),
+b AS (SELECT *, CASE WHEN p > 0 THEN substring(owner_address, p + 1) ELSE owner_address END AS r FROM a),
+c AS (SELECT *, instr(r, ',') AS q FROM b)
+SELECT unique_id, property_address,
+       substring(property_address, 1, pp - 1) AS property_split_address,
+       substring(property_address, pp + 2) AS property_split_city,
+       owner_address, substring(owner_address, 1, p - 1) AS owner_split_address,
+       substring(r, 1, q - 1) AS owner_split_city, substring(r, q + 2) AS owner_split_state,
+       sold_as_vacant,
+       CASE WHEN sold_as_vacant = 'Y' THEN 'Yes' WHEN sold_as_vacant = 'N' THEN 'No' ELSE sold_as_vacant END
+         AS sold_as_vacant_corrected
+FROM c
+"""
+
 RECODE_SQL = """
 SELECT unique_id, sold_as_vacant,
        CASE WHEN sold_as_vacant = 'Y' THEN 'Yes' WHEN sold_as_vacant = 'N' THEN 'No' ELSE sold_as_vacant END
@@ -432,6 +462,10 @@ def run_split_owner(spark, folder):
         "unique_id", "owner_address", "owner_split_address", "owner_split_city", "owner_split_state")
 
 
+def run_inspect_derived(spark, folder):
+    return inspect_derived_columns(_housing(spark, folder))
+
+
 def run_flag_profile(spark, folder):
     return value_counts(_housing(spark, folder), "sold_as_vacant")
 
