@@ -568,8 +568,10 @@ def approx_top_products(purchases: DataFrame, menu: DataFrame, share: float = 0.
     """
     counts = (_on_menu(purchases, menu).groupBy("product_id", "product_name")
               .agg(F.count(F.lit(1)).alias("approx_count")))
-    total = counts.agg(F.sum("approx_count").alias("__total"))
-    heavy = counts.join(total, counts["approx_count"] * F.lit(1.0) >= total["__total"] * F.lit(share), "inner")
+    # The total runs over the per-product counts, at most one row per menu
+    # product, so one window over all of them reads purchases only once.
+    with_total = counts.withColumn("__total", F.sum("approx_count").over(Window.partitionBy()))
+    heavy = with_total.where(F.col("approx_count") * F.lit(1.0) >= F.col("__total") * F.lit(share))
     return heavy.select("product_id", "product_name", "approx_count")
 
 
