@@ -55,6 +55,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     session that names none (a local test session) gets a fresh private
     folder. The session's reliable checkpoint directory is set under it when
     it is not set yet.
+
+    A session on a cluster master that names no shared folder is an error: a
+    private folder on the driver's disk would not be reachable from the
+    executors, nor survive the driver.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
@@ -66,6 +70,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and executors")
         configured = tempfile.mkdtemp(prefix="casebook-checkpoints-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
