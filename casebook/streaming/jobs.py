@@ -30,7 +30,7 @@ from casebook.plans import housing as housing_plans
 from casebook.plans import loyalty, panel
 from casebook.sources.storage import job_folder
 from casebook.sources.tables import HOUSING, PURCHASES, read_table, stream_table
-from casebook.streaming.state import BatchAppendLog, VersionedTables
+from casebook.streaming.state import BatchAppendLog, VersionedTables, fold_batch
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -88,14 +88,13 @@ def daily_revenue(spark: SparkSession, landing: str, menu: DataFrame, work: str,
             menu.select("product_id", "price"), "product_id", "inner")
         delta = counted.groupBy("order_date", "customer_id").agg(
             F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"))
-        previous = tables.read("day_customer", before=batch_id)
-        state = previous.unionByName(delta).groupBy("order_date", "customer_id").agg(
-            F.sum("units").alias("units"), F.sum("revenue").alias("revenue")).persist()
-        touched = delta.select("order_date").distinct()
-        changed = _daily_from(state.join(touched, "order_date", "left_semi"))
-        daily = replace_keys(tables.read("daily", before=batch_id), changed, ["order_date"])
-        tables.commit(batch_id, {"day_customer": state, "daily": daily})
-        state.unpersist()
+        carried, refolded = fold_batch(
+            tables.read("day_customer", before=batch_id), delta, ["order_date"], ["order_date", "customer_id"],
+            [F.sum("units").alias("units"), F.sum("revenue").alias("revenue")])
+        refolded = refolded.persist()
+        daily = replace_keys(tables.read("daily", before=batch_id), _daily_from(refolded), ["order_date"])
+        tables.commit(batch_id, {"day_customer": carried.unionByName(refolded), "daily": daily})
+        refolded.unpersist()
 
     _run(stream_table(spark, landing, "purchases", files_per_batch).writeStream.foreachBatch(merge), f"{work}/checkpoint")
     return tables.read("daily")
@@ -154,17 +153,17 @@ def hourly_arrivals(spark: SparkSession, landing: str, work: str, late_after_day
         delta = hours.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                               "customer_id").agg(
             F.count(F.lit(1)).alias("arrivals"), F.count(F.when(F.col("late"), True)).alias("late_arrivals"))
-        previous = tables.read("hour_customer", before=batch_id)
-        keys = ["window_start", "window_end", "customer_id"]
-        state = previous.unionByName(delta).groupBy(*keys).agg(
-            F.sum("arrivals").alias("arrivals"), F.sum("late_arrivals").alias("late_arrivals")).persist()
-        touched = delta.select("window_start").distinct()
-        changed = state.join(touched, "window_start", "left_semi").groupBy("window_start", "window_end").agg(
+        carried, refolded = fold_batch(
+            tables.read("hour_customer", before=batch_id), delta, ["window_start"],
+            ["window_start", "window_end", "customer_id"],
+            [F.sum("arrivals").alias("arrivals"), F.sum("late_arrivals").alias("late_arrivals")])
+        refolded = refolded.persist()
+        changed = refolded.groupBy("window_start", "window_end").agg(
             F.sum("arrivals").alias("arrivals"), F.sum("late_arrivals").alias("late_arrivals"),
             F.count("customer_id").alias("customers"))
         hourly = replace_keys(tables.read("hourly", before=batch_id), changed, ["window_start"])
-        tables.commit(batch_id, {"hour_customer": state, "hourly": hourly})
-        state.unpersist()
+        tables.commit(batch_id, {"hour_customer": carried.unionByName(refolded), "hourly": hourly})
+        refolded.unpersist()
 
     _run(stream_table(spark, landing, "purchases", files_per_batch).writeStream.foreachBatch(merge), f"{work}/checkpoint")
     return tables.read("hourly")
@@ -255,16 +254,16 @@ def global_daily(spark: SparkSession, landing: str, work: str, files_per_batch:
             return
         delta = (batch.where(F.col("continent").isNotNull()).groupBy("location", "date")
                  .agg(F.max("new_cases").alias("new_cases"), F.max("new_deaths").alias("new_deaths")))
-        state = (tables.read("location_day", before=batch_id).unionByName(delta).groupBy("location", "date")
-                 .agg(F.max("new_cases").alias("new_cases"), F.max("new_deaths").alias("new_deaths"))
-                 .persist())
-        touched = delta.select("date").distinct()
-        changed = state.join(touched, "date", "left_semi").groupBy("date").agg(
+        carried, refolded = fold_batch(
+            tables.read("location_day", before=batch_id), delta, ["date"], ["location", "date"],
+            [F.max("new_cases").alias("new_cases"), F.max("new_deaths").alias("new_deaths")])
+        refolded = refolded.persist()
+        changed = refolded.groupBy("date").agg(
             F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"),
             F.count(F.lit(1)).alias("countries_reporting"))
         daily = replace_keys(tables.read("daily", before=batch_id), changed, ["date"])
-        tables.commit(batch_id, {"location_day": state, "daily": daily})
-        state.unpersist()
+        tables.commit(batch_id, {"location_day": carried.unionByName(refolded), "daily": daily})
+        refolded.unpersist()
 
     _run(stream_table(spark, landing, "covid_deaths", files_per_batch).writeStream.foreachBatch(merge), f"{work}/checkpoint")
     return tables.read("daily")

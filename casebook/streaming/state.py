@@ -19,7 +19,10 @@ and nothing else changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casebook.sources.storage import COMMIT_MARKER, list_children, path_exists, write_marker
 
@@ -83,3 +86,30 @@ class BatchAppendLog:
         if not paths:
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)
+
+
+def fold_batch(previous: DataFrame, delta: DataFrame, parts: Sequence[str], keys: Sequence[str],
+               measures: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+    """Fold a batch's partial aggregates into the stored ones, slice by slice.
+
+    ``previous`` and ``delta`` hold rows keyed by ``keys`` with mergeable
+    measures (sums, maxima); ``measures`` merge them again. ``parts`` is the
+    calendar slice of the key a batch touches (a day, an hour). Only stored
+    rows of touched slices are re-aggregated with the batch; the rest are
+    carried over by a map-side anti join. The touched slices are broadcast:
+    they are calendar units, so their number is bounded by the time span a
+    batch covers, not by its rows. Slices compare NULL-safely.
+
+    Returns ``(carried, refolded)``; the new state is their union and the
+    refolded rows are exactly the state of the touched slices.
+    """
+    parts = list(parts)
+    touched = F.broadcast(delta.select(*[F.col(p).alias(f"__part_{i}") for i, p in enumerate(parts)]).distinct())
+    cond = None
+    for i, p in enumerate(parts):
+        term = previous[p].eqNullSafe(touched[f"__part_{i}"])
+        cond = term if cond is None else cond & term
+    carried = previous.join(touched, cond, "left_anti")
+    refolded = (previous.join(touched, cond, "left_semi").unionByName(delta)
+                .groupBy(*keys).agg(*measures))
+    return carried, refolded

@@ -6,6 +6,7 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from casebook.plans import loyalty, panel
 from casebook.sources.tables import read_table
@@ -128,3 +129,16 @@ def test_housing_dedup_any_order_and_batch_size(spark, scratch, odd_dir, seed, p
     _land(f"{odd_dir}/housing.parquet", landing, "housing", parts, seed=seed)
     got = jobs.dedup_sales(spark, landing, f"{scratch}/work", files_per_batch=1)
     assert_same_rows(rows_of(got), duck_rows(odd_dir, jobs.HOUSING_DEDUP_SQL))
+
+
+def test_fold_batch_refolds_only_touched_slices(spark):
+    from casebook.streaming.state import fold_batch
+
+    schema = "day string, customer string, units long"
+    previous = spark.createDataFrame(
+        [("d1", "a", 1), ("d1", "b", 2), ("d2", "a", 5), (None, "a", 7), ("d3", None, 1)], schema)
+    delta = spark.createDataFrame([("d1", "a", 10), (None, "a", 1), ("d4", "c", 3), ("d3", None, 2)], schema)
+    carried, refolded = fold_batch(previous, delta, ["day"], ["day", "customer"], [F.sum("units").alias("units")])
+    assert sorted(map(tuple, carried.collect()), key=repr) == [("d2", "a", 5)]
+    assert sorted(map(tuple, refolded.collect()), key=repr) == sorted(
+        [("d1", "a", 11), ("d1", "b", 2), (None, "a", 8), ("d4", "c", 3), ("d3", None, 3)], key=repr)
