@@ -302,7 +302,9 @@ def vaccination_rolling(spark: SparkSession, landing: str, deaths: DataFrame, wo
             "location", F.col("__date").alias("date"), "new_vaccinations")
         delta = country_days.join(readable, ["location", "date"], "inner").select(*PAIR.fieldNames())
         pairs = tables.read("pairs", before=batch_id).unionByName(delta).persist()
-        touched = delta.select("location").distinct()
+        # Locations are bounded by geography, not by the data, so the
+        # touched set is broadcast and the stored tables are not shuffled.
+        touched = F.broadcast(delta.select("location").distinct())
         recomputed = panel.with_running_vaccinations(pairs.join(touched, "location", "left_semi"))
         previous = tables.read("rolling", before=batch_id)
         rolling = previous.join(touched, "location", "left_anti").unionByName(recomputed)
