@@ -27,15 +27,15 @@ from casebook.llm.storage import stored
 
 CLASS_SPACING = 2 ** 40
 SHORTEST_HALF = 64
-PUNCTUATION = b".,;:!?"
+PUNCTUATION = ".,;:!?"
+LAST_LATIN = "\u00ff"
 
 
 class TextEncoder:
     """Encodes texts word by word with a bounded cache; the ids equal those of encoding the whole text.
 
     The tokenizer never joins characters across white space, so words can be
-    encoded apart. The same holds between an ASCII letter and a final
-    punctuation mark.
+    encoded apart. The same holds between a letter and a final punctuation mark.
     """
 
     def __init__(self, definition: str, cached_words: int = 700_000):
@@ -43,7 +43,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.cached_words = cached_words
         self.ids: dict[bytes, bytes] = {}
-        self.marks = {m: self._encode([bytes([m])])[0] for m in PUNCTUATION}
+        self.marks = {m: self._encode([m.encode()])[0] for m in PUNCTUATION}
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
@@ -62,14 +62,17 @@ class TextEncoder:
         return b"".join(found)
 
     def _learn(self, words: set[bytes]) -> None:
-        stems = {}
+        parts = {}
         for word in words:
-            marked = len(word) > 1 and word[-1] in self.marks and word[-2:-1].isalpha()
-            stem, mark = (word[:-1], self.marks[word[-1]]) if marked else (word, b"")
-            stems[word] = (stem.lower() if stem.isalpha() else stem, mark)
-        missing = [stem for stem in {stem for stem, _ in stems.values()} if stem not in self.ids]
+            stem, mark = word.decode(), b""
+            if len(stem) > 1 and stem[-1] in self.marks and stem[-2].isalpha() and stem[-2] <= LAST_LATIN:
+                stem, mark = stem[:-1], self.marks[stem[-1]]
+            if stem.isalpha() and max(stem) <= LAST_LATIN:  # the tokenizer lowers these letters one by one, too
+                stem = stem.lower()
+            parts[word] = (stem.encode(), mark)
+        missing = [stem for stem in {stem for stem, _ in parts.values()} if stem not in self.ids]
         self.ids.update(zip(missing, self._encode(missing)))
-        self.ids.update({word: self.ids[stem] + mark for word, (stem, mark) in stems.items()})
+        self.ids.update({word: self.ids[stem] + mark for word, (stem, mark) in parts.items()})
 
 
 @lru_cache(maxsize=1)
