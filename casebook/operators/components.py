@@ -22,16 +22,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.session import ensure_checkpoint_dir
 
-def label_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+
+def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has one column ``node``; ``links`` has ``node`` and ``token``
     (nodes sharing a token are connected). Returns ``node``, ``component``.
+    Labels only ever get smaller, so the rounds end by themselves.
     """
+    ensure_checkpoint_dir(nodes.sparkSession)
     links = links.select("node", "token").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         token_label = (links.join(labels, "node")
                        .groupBy("token").agg(F.min("component").alias("token_component")))
         via_tokens = (links.join(token_label, "token")
@@ -49,4 +53,3 @@ def label_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100)
         labels = jumped
         if not changed:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -101,7 +101,8 @@ def all_feeds(deaths: DataFrame, vaccinations: DataFrame) -> dict[str, DataFrame
     }
 
 
-CSV_OPTIONS = {"header": "true"}
+# Outer spaces are part of the text, and a quote within it is written twice, as other tools expect.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_feeds(spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame, target: str) -> str:

@@ -14,15 +14,20 @@ The cleaning steps, each seeing the result of the previous one:
    the archive, in one committed run.
 
 Plan shape: the fill joins only the rows that need an address to a per-parcel
-donor aggregate; the splits and recode are one projection; repeats are
-numbered with :func:`casebook.operators.numbering.number_in_groups`, which
-range-partitions on the repeat key and ``unique_id`` so that even one huge
-group of copies is numbered by many tasks; the numbered table is
-checkpointed once and feeds both the archive and the clean table.
+donor aggregate; the splits and recode are one projection; the kept row of
+each repeat group is a minimum, found by one aggregation. Only the rows of
+groups with repeats are numbered, with
+:func:`casebook.operators.numbering.number_in_groups`, which range-partitions
+on the repeat key and ``unique_id`` so that even one huge group of copies is
+numbered by many tasks.
 """
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,11 +39,10 @@ from casebook.operators.fill import fill_candidates as pair_fill_candidates
 from casebook.operators.fill import fill_from_group
 from casebook.operators.merge import merge_by_key
 from casebook.operators.numbering import number_in_groups, previous_in_groups
-from casebook.sources.storage import job_folder, publish_tables, read_published
+from casebook.sources.storage import job_folder, latest_run, publish_tables, read_published
 from casebook.sources.tables import HOUSING, read_table
 
 REPEAT_KEY = ["parcel_id", "property_address", "sale_price", "sale_date", "legal_reference"]
-DROPPED_COLUMNS = ["owner_address", "tax_district", "property_address"]
 FLAG_RECODE = {"Y": "Yes", "N": "No"}
 
 
@@ -188,6 +192,14 @@ def kept_sales(filled: DataFrame) -> DataFrame:
     return grouped.select(*[F.col(c) if c in REPEAT_KEY else F.col(f"__row.{c}") for c in filled.columns])
 
 
+def repeated_sales(filled: DataFrame) -> DataFrame:
+    """The rows of repeat groups with more than one row, numbered by :func:`number_repeats`."""
+    keys = (filled.groupBy(*[F.col(c).alias(f"__k_{c}") for c in REPEAT_KEY]).agg(F.count(F.lit(1)).alias("__rows"))
+            .where(F.col("__rows") > 1))
+    same = reduce(and_, [filled[c].eqNullSafe(keys[f"__k_{c}"]) for c in REPEAT_KEY])
+    return number_repeats(filled.join(keys, same, "left_semi"))
+
+
 NUMBERED_SQL = f"""
 SELECT *, ROW_NUMBER() OVER (PARTITION BY parcel_id, property_address, sale_price, sale_date, legal_reference
                              ORDER BY unique_id) AS row_num
@@ -208,11 +220,6 @@ FROM ({NUMBERED_SQL}) WHERE row_num = 1
 ARCHIVE_SQL = f"SELECT * FROM ({NUMBERED_SQL}) WHERE row_num > 1"
 
 
-def clean_table(numbered: DataFrame) -> DataFrame:
-    """The kept rows of a numbered, split and recoded table, raw columns dropped."""
-    return numbered.where(F.col("row_num") == 1).drop("row_num", *DROPPED_COLUMNS)
-
-
 CLEAN_COLUMNS = ["unique_id", "parcel_id", "land_use", "sale_date", "sale_price", "legal_reference",
                  "sold_as_vacant", "owner_name", "acreage", "land_value", "building_value", "total_value",
                  "year_built", "bedrooms", "full_bath", "half_bath", "property_split_address",
@@ -220,6 +227,12 @@ CLEAN_COLUMNS = ["unique_id", "parcel_id", "land_use", "sale_date", "sale_price"
                  "sold_as_vacant_corrected"]
 
 
+def clean_sales(housing: DataFrame) -> DataFrame:
+    """The clean table: one row per sale, addresses filled and split, flag recoded, raw columns dropped."""
+    kept = kept_sales(fill_address(housing))
+    return recode_flag(add_owner_split(add_property_split(kept))).select(*CLEAN_COLUMNS)
+
+
 def cleaning_outputs(housing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean table, archive of removed repeats) from the raw sales table.
 
@@ -227,11 +240,8 @@ def cleaning_outputs(housing: DataFrame) -> tuple[DataFrame, DataFrame]:
     plus ``row_num``; the clean table carries the derived columns instead of
     the raw addresses. Their rows together are exactly the input rows.
     """
-    filled = fill_address(housing)
-    numbered = number_repeats(filled)
-    archive = numbered.where(F.col("row_num") > 1).select(*housing.columns, "row_num")
-    derived = recode_flag(add_owner_split(add_property_split(numbered)))
-    return clean_table(derived).select(*CLEAN_COLUMNS), archive
+    archive = repeated_sales(fill_address(housing)).where(F.col("row_num") > 1).select(*housing.columns, "row_num")
+    return clean_sales(housing), archive
 
 
 CLEANED_SQL = f"""
@@ -259,7 +269,7 @@ def publish_cleaning(spark: SparkSession, housing: DataFrame, target: str) -> st
     tables are complete, and the input table is never modified.
     """
     clean, archive = cleaning_outputs(housing)
-    return publish_tables(spark, target, {"archive": archive, "clean": clean})
+    return publish_tables(spark, target, {"archive": archive, "clean": clean}, concurrent_writes=1)
 
 
 # --- analyses of the cleaned table -----------------------------------------
@@ -408,9 +418,11 @@ def load_delimited(spark: SparkSession, path: str, schema: T.StructType) -> tupl
     each column).
     """
     raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    names = [camel_to_snake(c) for c in raw.columns]
+    # Spark renames equal headers as it reads them, so the names are taken from the header line itself.
+    header = next(csv.reader([spark.read.text(path).first()[0].removeprefix("\ufeff")]))
+    names = [camel_to_snake(c) for c in header]
     seen: dict[str, str] = {}
-    for original, clean in zip(raw.columns, names):
+    for original, clean in zip(header, names):
         if clean in seen:
             raise HeaderCollisionError(f"headers {seen[clean]!r} and {original!r} both clean to {clean!r}")
         seen[clean] = original
@@ -479,7 +491,7 @@ def run_recode_check(spark, folder):
 
 
 def run_find_duplicates(spark, folder):
-    numbered = number_repeats(fill_address(_housing(spark, folder)))
+    numbered = repeated_sales(fill_address(_housing(spark, folder)))
     return numbered.where(F.col("row_num") > 1).select(
         "unique_id", "parcel_id", "property_address", "sale_price", "sale_date", "legal_reference",
         F.col("row_num").cast("int").alias("row_num"))
@@ -492,7 +504,7 @@ def run_remove_duplicates(spark, folder):
 
 def run_archive_duplicates(spark, folder):
     housing = _housing(spark, folder)
-    numbered = number_repeats(fill_address(housing))
+    numbered = repeated_sales(fill_address(housing))
     archive = numbered.where(F.col("row_num") > 1).select(*housing.columns, "row_num")
     base = job_folder(spark, "housing_archive", folder)
     publish_tables(spark, base, {"archive": archive})
@@ -510,23 +522,23 @@ def run_cleaning(spark, folder):
 
 
 def run_city_sales_summary(spark, folder):
-    return city_sales_summary(cleaning_outputs(_housing(spark, folder))[0])
+    return city_sales_summary(clean_sales(_housing(spark, folder)))
 
 
 def run_price_quantiles_by_city(spark, folder):
-    return price_quantiles_by_city(cleaning_outputs(_housing(spark, folder))[0])
+    return price_quantiles_by_city(clean_sales(_housing(spark, folder)))
 
 
 def run_parcel_price_change(spark, folder):
-    return parcel_price_change(cleaning_outputs(_housing(spark, folder))[0])
+    return parcel_price_change(clean_sales(_housing(spark, folder)))
 
 
 def run_owner_state_counts(spark, folder):
-    return owner_state_counts(cleaning_outputs(_housing(spark, folder))[0])
+    return owner_state_counts(clean_sales(_housing(spark, folder)))
 
 
 def run_vacant_share_by_year(spark, folder):
-    return vacant_share_by_year(cleaning_outputs(_housing(spark, folder))[0])
+    return vacant_share_by_year(clean_sales(_housing(spark, folder)))
 
 
 def run_land_use_yearly(spark, folder):
@@ -544,11 +556,14 @@ def run_owner_address_parts(spark, folder):
 def address_upsert(spark: SparkSession, housing: DataFrame, batch: DataFrame, target: str) -> DataFrame:
     """Merge a keyed batch of (unique_id, property_address) into the sales table.
 
-    Rejects a batch that repeats an id, writes the merged table as a new
-    committed version under ``target`` and returns (unique_id,
-    property_address, change) of the stored version.
+    The batch is merged into the newest version stored under ``target``, or
+    into ``housing`` if there is none yet. Rejects a batch that repeats an id,
+    writes the merged table and the list of changes as a new committed version
+    and returns the latter: (unique_id, property_address, change).
     """
-    merged = merge_by_key(housing, batch.select("unique_id", "property_address"), "unique_id",
+    current = housing if latest_run(spark, target) is None else read_published(spark, target, "sales")
+    merged = merge_by_key(current, batch.select("unique_id", "property_address"), "unique_id",
                           ["property_address"])
-    publish_tables(spark, target, {"sales": merged})
-    return read_published(spark, target, "sales").select("unique_id", "property_address", "change")
+    publish_tables(spark, target, {"sales": merged.drop("change"),
+                                   "changes": merged.select("unique_id", "property_address", "change")})
+    return read_published(spark, target, "changes")

@@ -67,9 +67,20 @@ def _known_customers(purchases: DataFrame) -> DataFrame:
     return purchases.where(F.col("customer_id").isNotNull())
 
 
+def _daily_counts(purchases: DataFrame) -> DataFrame:
+    """Purchases as counts ``n`` per customer, day and product.
+
+    Counted before any join, so that a customer with a large share of all
+    purchases brings at most one row per day and product to the join.
+    """
+    return (_known_customers(purchases).groupBy("customer_id", "order_date", "product_id")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def _member_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Members' purchases of menu products, with the member's join date."""
-    return _on_menu(purchases.join(members.select("customer_id", "join_date"), "customer_id", "inner"), menu)
+    """Members' daily counts of menu products, with the member's join date."""
+    counts = _daily_counts(purchases)
+    return _on_menu(counts.join(members.select("customer_id", "join_date"), "customer_id", "inner"), menu)
 
 
 # --- the ten loyalty questions ---------------------------------------------
@@ -170,7 +181,8 @@ def _member_visit(purchases: DataFrame, menu: DataFrame, members: DataFrame, sid
     else:
         raise ValueError(side)
     picked = rows_at_extreme(qualifying, ["customer_id"], "order_date", largest=not earliest)
-    return picked.select("customer_id", "order_date", F.col("product_name").alias(item_col))
+    each = F.explode(F.array_repeat("product_name", F.col("n").cast("int")))
+    return picked.select("customer_id", "order_date", each.alias(item_col))
 
 
 def first_after_join(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -209,8 +221,8 @@ LAST_BEFORE_JOIN_SQL = _member_visit_sql("<", "MAX", "trigger_item")
 def spend_before_join(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Items bought and amount spent by each member before the join day."""
     counted = _member_purchases(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
-    return counted.groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_items"),
-                                              F.sum("price").alias("total_spent"))
+    return counted.groupBy("customer_id").agg(F.sum("n").alias("total_items"),
+                                              F.sum(F.col("price") * F.col("n")).alias("total_spent"))
 
 
 SPEND_BEFORE_JOIN_SQL = """
@@ -249,7 +261,7 @@ def promo_period_points(purchases: DataFrame, menu: DataFrame, members: DataFram
     counted = (_member_purchases(purchases, menu, members)
                .where(F.col("order_date").between(F.lit(start), F.lit(end))))
     return counted.groupBy("customer_id").agg(
-        F.sum(promo_points(bonus_product, promo_days)).alias(out))
+        F.sum(promo_points(bonus_product, promo_days) * F.col("n")).alias(out))
 
 
 PROMO_POINTS_SQL = """
@@ -490,13 +502,13 @@ WHERE p.customer_id IS NOT NULL
 
 def member_vs_nonmember_spend(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Monthly customers, purchases and spend by membership status at purchase time."""
-    counted = _on_menu(_known_customers(purchases).where(F.col("order_date").isNotNull()), menu)
+    counted = _on_menu(_daily_counts(purchases.where(F.col("order_date").isNotNull())), menu)
     status = (F.when(F.col("join_date").isNotNull() & (F.col("join_date") <= F.col("order_date")),
                      F.lit("member")).otherwise(F.lit("non_member")))
     tagged = (counted.join(members.select("customer_id", "join_date"), "customer_id", "left")
-              .select("customer_id", month_start("order_date").alias("month"), status.alias("status"), "price"))
+              .select("customer_id", month_start("order_date").alias("month"), status.alias("status"), "n", "price"))
     per_customer = tagged.groupBy("month", "status", "customer_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("price").alias("s"))
+        F.sum("n").alias("n"), F.sum(F.col("price") * F.col("n")).alias("s"))
     return per_customer.groupBy("month", "status").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("n").alias("purchases"),
@@ -518,7 +530,7 @@ def monthly_member_points(purchases: DataFrame, menu: DataFrame, members: DataFr
     """Members' promotion points for every calendar month."""
     counted = _member_purchases(purchases, menu, members).where(F.col("order_date").isNotNull())
     return counted.groupBy("customer_id", month_start("order_date").alias("month")).agg(
-        F.sum(promo_points()).alias("points"))
+        F.sum(promo_points() * F.col("n")).alias("points"))
 
 
 MONTHLY_MEMBER_POINTS_SQL = """

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from casebook.functions.columns import percent, ratio, name_key, week_start_monday
 from casebook.functions.dates import parse_report_date
+from casebook.operators.numbering import number_in_groups
 from casebook.operators.ranking import max_row_field, rows_at_extreme
 from casebook.sources.storage import job_folder, latest_run, make_dirs, new_version_id, publish_tables, read_published
 from casebook.sources.tables import read_table
@@ -486,8 +487,8 @@ GROUP BY l.location, l.latest_date, l.reports
 def vaccination_coverage_latest(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Each country's latest share vaccinated, ranked across countries.
 
-    The global dense rank runs over one row per country, a set bounded by
-    geography rather than by the data volume.
+    Countries with equal shares share a rank: the distinct shares are numbered
+    from the highest, in sorted slices, and joined back.
     """
     share = vaccinated_share(deaths, vaccinations).where(F.col("percent_population_vaccinated").isNotNull())
 
@@ -499,8 +500,10 @@ def vaccination_coverage_latest(deaths: DataFrame, vaccinations: DataFrame) -> D
         F.max("date").alias("latest_date"),
         on_latest("rolling_people_vaccinated").alias("rolling_people_vaccinated"),
         on_latest("percent_population_vaccinated").alias("percent_population_vaccinated"))
-    rank = F.dense_rank().over(Window.orderBy(F.col("percent_population_vaccinated").desc()))
-    return latest.withColumn("coverage_rank", rank)
+    shares = latest.select((-F.col("percent_population_vaccinated")).alias("__below")).distinct()
+    ranks = number_in_groups(shares, [], ["__below"], name="coverage_rank")
+    return (latest.join(ranks, -F.col("percent_population_vaccinated") == F.col("__below"))
+            .select(*latest.columns, F.col("coverage_rank").cast("int").alias("coverage_rank")))
 
 
 VACCINATION_COVERAGE_SQL = f"""
@@ -716,12 +719,12 @@ def _holt_forecaster(horizon: int):
 
     def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
-        y = pdf["total_cases"].to_numpy(dtype=float)
-        if len(y) < 3:
-            return pd.DataFrame(columns=FORECAST_SCHEMA.fieldNames())
+        days = pd.to_datetime(pdf["date"]).to_numpy().astype("datetime64[D]").astype(int)
+        # Days without a report lie on the line between their neighbours.
+        y = np.interp(np.arange(days[0], days[-1] + 1), days, pdf["total_cases"].to_numpy(dtype=float))
         alpha, beta = grid[:, 0], grid[:, 1]
         level = np.full(len(grid), y[0])
-        trend = np.full(len(grid), y[1] - y[0])
+        trend = np.full(len(grid), y[1] - y[0] if len(y) > 1 else 0.0)
         sse = np.zeros(len(grid))
         for value in y[1:]:
             predicted = level + trend
@@ -752,9 +755,11 @@ def case_forecast(deaths: DataFrame, horizon_days: int = 28) -> DataFrame:
     Exponential smoothing with a trend (Holt's method), the model family that
     BI dashboards fit automatically. The daily series is the greatest
     reported total per country and day; the recursion needs one location's
-    ordered series, so it runs per location in ``applyInPandas``.
+    ordered series, so it runs per location in ``applyInPandas``. A country
+    with two reports continues their line, one with a single report stays
+    level.
     """
-    series = (countries(deaths).where(F.col("total_cases").isNotNull())
+    series = (countries(deaths).where(F.col("total_cases").isNotNull() & F.col("date").isNotNull())
               .groupBy("location", "date").agg(F.max("total_cases").alias("total_cases")))
     return series.groupBy("location").applyInPandas(_holt_forecaster(horizon_days), FORECAST_SCHEMA)
 

@@ -14,7 +14,6 @@ works on HDFS, object stores and local disks.
 from __future__ import annotations
 
 import hashlib
-import os
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -70,7 +69,8 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     of the name so that runs over different inputs never share state.
     """
     root = ensure_checkpoint_dir(spark).rstrip("/")
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    fs, path = _fs_path(spark, source)
+    tag = hashlib.sha1(str(fs.makeQualified(path).toString()).encode()).hexdigest()[:12]
     return f"{root}/casebook/{job}/{tag}"
 
 

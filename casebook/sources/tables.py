@@ -93,12 +93,12 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream with its declared schema.
 
-    ``folder`` is a landing folder; every file named ``<name>*.parquet`` that
-    appears in it is read once, in arrival order, so new files extend the
-    stream and a restarted query picks up where its checkpoint left off.
+    ``folder`` is a landing folder; everything named ``<name>*.parquet`` that
+    appears in it, a file or a folder of part files, is read once, in arrival
+    order, so new files extend the stream and a restarted query picks up where
+    its checkpoint left off.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

@@ -96,15 +96,14 @@ def fold_batch(previous: DataFrame, delta: DataFrame, parts: Sequence[str], keys
     measures (sums, maxima); ``measures`` merge them again. ``parts`` is the
     calendar slice of the key a batch touches (a day, an hour). Only stored
     rows of touched slices are re-aggregated with the batch; the rest are
-    carried over by a map-side anti join. The touched slices are broadcast:
-    they are calendar units, so their number is bounded by the time span a
-    batch covers, not by its rows. Slices compare NULL-safely.
+    carried over by an anti join, map-side while the planner finds the touched
+    slices small enough to broadcast. Slices compare NULL-safely.
 
     Returns ``(carried, refolded)``; the new state is their union and the
     refolded rows are exactly the state of the touched slices.
     """
     parts = list(parts)
-    touched = F.broadcast(delta.select(*[F.col(p).alias(f"__part_{i}") for i, p in enumerate(parts)]).distinct())
+    touched = delta.select(*[F.col(p).alias(f"__part_{i}") for i, p in enumerate(parts)]).distinct()
     cond = None
     for i, p in enumerate(parts):
         term = previous[p].eqNullSafe(touched[f"__part_{i}"])

@@ -80,19 +80,25 @@ def _deaths_rows():
     rows = [("Europe", "Freedonia", start + dt.timedelta(days=i), 1000, 100 + 10 * i, 10, 1, 0)
             for i in range(30)]
     # A repeated day with a smaller total (the greatest total counts), a day
-    # without a total, an aggregate row and a country with too short a series.
+    # without a total, an aggregate row and a country with two reports, two days apart.
     rows.append(("Europe", "Freedonia", start + dt.timedelta(days=29), 1000, 50, 0, 0, 0))
     rows.append(("Europe", "Freedonia", start + dt.timedelta(days=30), 1000, None, None, None, None))
     rows.append((None, "World", start, 10**9, 999, 9, 9, 9))
     rows.append(("Asia", "Tinyland", start, 10, 1, 1, 0, 0))
-    rows.append(("Asia", "Tinyland", start + dt.timedelta(days=1), 10, 2, 1, 0, 0))
+    rows.append(("Asia", "Tinyland", start + dt.timedelta(days=2), 10, 5, 1, 0, 0))
+    rows.append(("Asia", "Onceland", start, 10, 7, 1, 0, 0))
     return rows
 
 
 def test_forecast_extends_a_linear_series_exactly(spark):
     deaths = spark.createDataFrame(_deaths_rows(), COVID_DEATHS)
-    out = panel.case_forecast(deaths, horizon_days=5).orderBy("horizon_days").collect()
-    assert [r["location"] for r in out] == ["Freedonia"] * 5
+    forecast = panel.case_forecast(deaths, horizon_days=5).orderBy("horizon_days").collect()
+    totals = {name: [r["forecast_total_cases"] for r in forecast if r["location"] == name]
+              for name in ("Tinyland", "Onceland")}
+    assert totals["Tinyland"] == pytest.approx([7, 9, 11, 13, 15])
+    assert totals["Onceland"] == pytest.approx([7] * 5)
+    out = [r for r in forecast if r["location"] == "Freedonia"]
+    assert len(out) == 5 and len(forecast) == 15
     last = dt.date(2021, 3, 30)
     for r in out:
         assert r["last_observed_date"] == last
