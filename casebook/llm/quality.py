@@ -165,7 +165,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 8000, max_
         def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
-                                    "pooled": [shared.value.pool(t).tobytes() for t in batch["text"]]})
+                                    "pooled": pd.Series([shared.value.pool(t).tobytes() for t in batch["text"]],
+                                                         dtype=object, index=batch.index)})
 
         kind = sample.schema["doc_id"].dataType.simpleString()
         rows = (sample.select("doc_id", "text", "label")
