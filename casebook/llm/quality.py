@@ -133,7 +133,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 8000, max_
             for batch in batches:
                 for text in batch["text"]:
                     counter.update(TOKEN.findall(text))
-            yield pd.DataFrame({"word": list(counter), "n": list(counter.values())})
+            if counter:
+                yield pd.DataFrame({"word": list(counter), "n": list(counter.values())})
 
         frequent = (sample.select("text").mapInPandas(count, "word string, n long")
                     .groupBy("word").agg(F.sum("n").alias("n"))
@@ -155,7 +156,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 8000, max_
                         np.add.at(total, right, index[left])
             yield pd.DataFrame({"total": [total.astype(np.float32).tobytes()]})
 
-        parts = sample.select("text").mapInPandas(contexts, "total binary").collect()
+        # Each task sends a whole table of word vectors, so their number is fixed here.
+        parts = sample.select("text").coalesce(FIT_PARTITIONS).mapInPandas(contexts, "total binary").collect()
         context = sum(np.frombuffer(r["total"], dtype=np.float32).reshape(index.shape) for r in parts)
         norm = np.linalg.norm(context, axis=1, keepdims=True)
         vectors = (index / np.linalg.norm(index, axis=1, keepdims=True) + context / np.maximum(norm, 1)).astype(np.float32)
@@ -163,7 +165,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 8000, max_
         shared = spark.sparkContext.broadcast(model)  # bounded by max_words and dimensions
 
         def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
+            for batch in filter(len, batches):
                 yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
                                     "pooled": pd.Series([shared.value.pool(t).tobytes() for t in batch["text"]],
                                                          dtype=object, index=batch.index)})
