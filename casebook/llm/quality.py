@@ -158,6 +158,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 8000, max_
 
         # Each task sends a whole table of word vectors, so their number is fixed here.
         parts = sample.select("text").coalesce(FIT_PARTITIONS).mapInPandas(contexts, "total binary").collect()
+        if not parts:
+            return None
         context = sum(np.frombuffer(r["total"], dtype=np.float32).reshape(index.shape) for r in parts)
         norm = np.linalg.norm(context, axis=1, keepdims=True)
         vectors = (index / np.linalg.norm(index, axis=1, keepdims=True) + context / np.maximum(norm, 1)).astype(np.float32)
