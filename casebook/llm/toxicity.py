@@ -166,6 +166,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 8000, prio
                     words = set(WORD.findall(text.lower()))
                     totals[int(label > 0)].update(words | {stem(w) for w in words if len(w) > STEM})
             for label, counter in totals.items():
+                if not counter:  # an empty column would have no type
+                    continue
                 yield pd.DataFrame({"word": list(counter), "label": label, "n": list(counter.values())})
 
         counted = sample.select("text", "label").dropDuplicates().mapInPandas(count, "word string, label int, n long")
@@ -182,7 +184,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 8000, prio
         scores.pop("", None)
 
         def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
+            for batch in filter(len, batches):
                 found = [document_segments(t, scores, gap) for t in batch["text"]]
                 yield pd.DataFrame({"label": batch["label"], "words": [n for _, n in found],
                                     "segments": [[s for _, _, s in segments] for segments, _ in found]})
@@ -220,7 +222,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, significan
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = shared.value
-        for batch in batches:
+        for batch in filter(len, batches):
             scores, passages = [], []
             for text in batch["text"]:
                 if m is None:

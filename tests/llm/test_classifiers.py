@@ -61,3 +61,11 @@ def test_no_rows_and_no_labels(labelled, score):
     documents, labels = labelled
     assert score(documents.limit(0), labels).count() == 0
     assert score(documents.limit(3), labels.limit(0)).count() == 3
+
+
+@pytest.mark.parametrize("score", [toxicity.toxicity_scores, quality.quality_scores])
+def test_labels_of_one_kind(labelled, score):
+    documents, labels = labelled
+    same = labels.selectExpr("doc_id", "0 as quality", "0 as toxic")
+    got = score(documents, same).toPandas()
+    assert len(got) == 405 and (got.loc[got["doc_id"] < 400, "predicted"] == 0).all()
