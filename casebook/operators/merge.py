@@ -56,6 +56,21 @@ def merge_by_key(target: DataFrame, batch: DataFrame, key: str, columns: Sequenc
     return joined.select(*out)
 
 
+def assign_by_key(target: DataFrame, source: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """``target`` with ``columns`` taken from ``source`` wherever ``key`` matches.
+
+    A matched NULL overwrites; rows without a match, and those with a NULL
+    key, keep their values. No row is added or lost, and ``source`` must not
+    repeat a key.
+    """
+    assert_unique_key(source, key)
+    s = source.select(F.col(key).alias("__s_key"), *[F.col(c).alias(f"__s_{i}") for i, c in enumerate(columns)],
+                      F.lit(True).alias("__matched"))
+    joined = target.join(s, target[key] == s["__s_key"], "left")
+    new = {c: F.when(F.col("__matched"), F.col(f"__s_{i}")).otherwise(target[c]) for i, c in enumerate(columns)}
+    return joined.select(*[new[c].alias(c) if c in new else target[c] for c in target.columns])
+
+
 def replace_keys(current: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``changed`` plus the rows of ``current`` whose keys it does not hold.
 

@@ -103,3 +103,21 @@ def previous_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         out.append(F.when(result["__found"], result[f"__local_{j}"])
                    .otherwise(result["__prev"][f"__carry_{j}"]).alias(prefix + c))
     return result.select(*out)
+
+
+def running_total_before(df: DataFrame, order: str, amount: str, name: str = "before", total: str = "total",
+                         partitions: int | None = None) -> DataFrame:
+    """Add ``name``, the sum of ``amount`` over all rows with a smaller ``order``, and ``total``, over all rows.
+
+    ``order`` must not repeat. Each slice of the value range is summed on its
+    own; only one row per slice is brought together for the offsets.
+    """
+    sliced = _slices(df, [], [order], partitions)
+    in_slice = Window.partitionBy("__slice").orderBy("__seq").rowsBetween(Window.unboundedPreceding, -1)
+    every_slice = Window.partitionBy(F.lit(0))
+    offsets = (sliced.groupBy(F.col("__slice").alias("__slice_r")).agg(F.sum(amount).alias("__sum"))
+               .select("__slice_r", F.sum("__sum").over(every_slice).alias(total), F.coalesce(F.sum("__sum").over(
+                   every_slice.orderBy("__slice_r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset")))
+    local = sliced.withColumn("__local", F.coalesce(F.sum(amount).over(in_slice), F.lit(0)))
+    joined = local.join(offsets, local["__slice"] == offsets["__slice_r"])
+    return joined.select(*df.columns, (F.col("__offset") + F.col("__local")).alias(name), total)

@@ -37,7 +37,7 @@ from casebook.functions.text import camel_to_snake, split_at_first_comma, split_
 from casebook.operators.components import label_components
 from casebook.operators.fill import fill_candidates as pair_fill_candidates
 from casebook.operators.fill import fill_from_group
-from casebook.operators.merge import merge_by_key
+from casebook.operators.merge import assign_by_key, merge_by_key
 from casebook.operators.numbering import number_in_groups, previous_in_groups
 from casebook.sources.storage import job_folder, latest_run, publish_tables, read_published
 from casebook.sources.tables import HOUSING, read_table
@@ -272,6 +272,46 @@ def publish_cleaning(spark: SparkSession, housing: DataFrame, target: str) -> st
     return publish_tables(spark, target, {"archive": archive, "clean": clean}, concurrent_writes=1)
 
 
+def cleaning_log(housing: DataFrame) -> DataFrame:
+    """Every change that cleaning makes to a record, with its old and new value.
+
+    ``change`` is ``address_filled``, ``flag_recoded`` or ``removed``; a
+    removed record names the one kept in its place in ``kept_unique_id``.
+    """
+    filled = fill_address(housing.withColumn("raw_address", F.col("property_address")))
+    nobody = F.lit(None).cast("long").alias("kept_unique_id")
+
+    def change(name: str, old: str, new: str):
+        return F.when(~F.col(old).eqNullSafe(F.col(new)), F.struct(
+            F.lit(name).alias("change"), F.col(old).alias("old_value"), F.col(new).alias("new_value")))
+
+    changes = F.array_compact(F.array(change("address_filled", "raw_address", "property_address"),
+                                      change("flag_recoded", "sold_as_vacant", "sold_as_vacant_corrected")))
+    edited = recode_flag(filled).select("unique_id", F.explode(changes).alias("c")).select("unique_id", "c.*", nobody)
+    repeats = repeated_sales(filled.select("unique_id", *REPEAT_KEY))
+    kept = repeats.where("row_num = 1").select(F.col("unique_id").alias("kept_unique_id"),
+                                               *[F.col(c).alias(f"__k_{c}") for c in REPEAT_KEY])
+    same = reduce(and_, [repeats[c].eqNullSafe(kept[f"__k_{c}"]) for c in REPEAT_KEY])
+    nothing = F.lit(None).cast("string")
+    removed = repeats.where("row_num > 1").join(kept, same).select(
+        "unique_id", F.lit("removed").alias("change"), nothing.alias("old_value"), nothing.alias("new_value"), "kept_unique_id")
+    return edited.unionByName(removed)
+
+
+CLEANING_LOG_SQL = f"""
+SELECT h.unique_id, 'address_filled' AS change, NULL AS old_value, d.addr AS new_value, NULL AS kept_unique_id
+FROM housing h JOIN (SELECT parcel_id, MIN(property_address) AS addr FROM housing GROUP BY 1) d ON h.parcel_id = d.parcel_id
+WHERE h.property_address IS NULL AND d.addr IS NOT NULL
+UNION ALL
+SELECT unique_id, 'flag_recoded', sold_as_vacant, sold_as_vacant_corrected, NULL
+FROM ({RECODE_SQL}) WHERE sold_as_vacant <> sold_as_vacant_corrected
+UNION ALL
+SELECT unique_id, 'removed', NULL, NULL, kept
+FROM (SELECT *, MIN(unique_id) OVER (PARTITION BY parcel_id, property_address, sale_price, sale_date, legal_reference) AS kept
+      FROM ({NUMBERED_SQL})) WHERE row_num > 1
+"""
+
+
 # --- analyses of the cleaned table -----------------------------------------
 
 def city_sales_summary(clean: DataFrame) -> DataFrame:
@@ -382,6 +422,22 @@ def owner_groups(housing: DataFrame) -> DataFrame:
         F.col("node").alias("parcel_id"), F.col("component").alias("group_id"), "group_size")
 
 
+def owner_group_sales(housing: DataFrame) -> DataFrame:
+    """Sales and their total price per group of parcels that share an owner.
+
+    A sale recorded twice counts once. ``owner_name`` is the smallest name
+    among all records of the group's parcels.
+    """
+    # One row per repeat group is one kept sale, with the smallest owner name of its copies.
+    sales = (fill_address(housing).where(F.col("parcel_id").isNotNull())
+             .groupBy(*REPEAT_KEY).agg(F.min("owner_name").alias("owner_name")))
+    parcels = sales.groupBy("parcel_id").agg(F.min("owner_name").alias("owner_name"), F.count(F.lit(1)).alias("sales"),
+                                             F.sum("sale_price").alias("total_price"))
+    return (owner_groups(housing).join(parcels, "parcel_id").groupBy("group_id")
+            .agg(F.min("owner_name").alias("owner_name"), F.max("group_size").alias("parcels"),
+                 F.sum("sales").alias("sales"), F.sum("total_price").alias("total_price")))
+
+
 def owner_address_parts(housing: DataFrame) -> DataFrame:
     street, city, state = split_from_right("owner_address")
     return housing.select("unique_id", "owner_address", street.alias("owner_street"),
@@ -553,6 +609,31 @@ def run_owner_address_parts(spark, folder):
     return owner_address_parts(_housing(spark, folder))
 
 
+def run_cleaning_log(spark, folder):
+    base = job_folder(spark, "housing_cleaning_log", folder)
+    publish_tables(spark, base, {"log": cleaning_log(_housing(spark, folder))})
+    return read_published(spark, base, "log")
+
+
+def run_owner_group_sales(spark, folder):
+    return owner_group_sales(_housing(spark, folder))
+
+
+ASSESSED_COLUMNS = ["owner_name", "owner_address", "land_value", "building_value", "total_value"]
+
+
+def assessment_update(spark: SparkSession, housing: DataFrame, roll: DataFrame, target: str) -> DataFrame:
+    """Apply the assessor's roll, one entry per parcel, to every sale of the listed parcels.
+
+    The newest version stored under ``target`` is updated, or ``housing`` if
+    there is none yet. Rejects a roll that repeats a parcel before anything is
+    written; otherwise writes and returns the next version of the whole table.
+    """
+    current = housing if latest_run(spark, target) is None else read_published(spark, target, "sales")
+    publish_tables(spark, target, {"sales": assign_by_key(current, roll, "parcel_id", ASSESSED_COLUMNS)})
+    return read_published(spark, target, "sales")
+
+
 def address_upsert(spark: SparkSession, housing: DataFrame, batch: DataFrame, target: str) -> DataFrame:
     """Merge a keyed batch of (unique_id, property_address) into the sales table.
 

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.columns import first_match_rate, id_key, month_start, name_key, months_between_calendar
+from casebook.operators.numbering import running_total_before
 from casebook.operators.ranking import rows_at_extreme, rows_in_top_dense_ranks
 from casebook.sources.tables import read_table
 
@@ -381,6 +382,117 @@ FROM g GROUP BY customer_id HAVING COUNT(*) >= 2
 """
 
 
+def customer_churn(purchases: DataFrame, members: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Members who have stayed away longer than their mean gap between visits.
+
+    ``as_of`` is the day to count from, by default the latest purchase day of
+    all. Members with a single visit day have no usual gap and are left out.
+    """
+    visits = (_known_customers(purchases).groupBy("customer_id")
+              .agg(F.max("order_date").alias("last_visit"), F.min("order_date").alias("first_visit"),
+                   F.count_distinct("order_date").alias("days")).where(F.col("days") >= 2))
+    today = purchases.agg(F.max("order_date")).scalar() if as_of is None else F.lit(as_of)
+    away = F.datediff(today, "last_visit")
+    gap = (F.datediff("last_visit", "first_visit") / (F.col("days") - 1)).cast("double")
+    return (visits.join(members.select("customer_id"), "customer_id", "left_semi")
+            .select("customer_id", "last_visit", away.alias("days_since_visit"), gap.alias("mean_gap_days"))
+            .where(F.col("days_since_visit") > F.col("mean_gap_days")))
+
+
+CUSTOMER_CHURN_SQL = """
+WITH v AS (SELECT customer_id, MAX(order_date) AS last_visit, MIN(order_date) AS first_visit,
+                  COUNT(DISTINCT order_date) AS days
+           FROM purchases WHERE customer_id IS NOT NULL GROUP BY 1),
+g AS (SELECT customer_id, last_visit,
+             CAST((SELECT MAX(order_date) FROM purchases) - last_visit AS INTEGER) AS days_since_visit,
+             CAST(last_visit - first_visit AS DOUBLE) / (days - 1) AS mean_gap_days
+      FROM v WHERE days >= 2 AND customer_id IN (SELECT customer_id FROM members))
+SELECT * FROM g WHERE days_since_visit > mean_gap_days
+"""
+
+
+def _fifths(customers: DataFrame, value: str, score: str) -> DataFrame:
+    """``value`` and its ``score``: 1 plus the fifths of all customers that lie strictly below it.
+
+    Ranks distinct values with their counts. The running count is taken over
+    slices of the value range, so no task sees all values.
+    """
+    counts = customers.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    below = running_total_before(counts, value, "n", "below", "total")
+    return below.select(F.col(value).alias(f"__{value}"),
+                        (F.floor(5 * F.col("below") / F.col("total")) + 1).cast("int").alias(score))
+
+
+def customer_scores(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Scores from 1 (lowest) to 5 for how recently, how often and for how much each customer bought.
+
+    A score is 1 plus the whole fifths of customers with a strictly lower
+    figure, so customers with equal figures have equal scores.
+    """
+    daily = (_on_menu(_daily_counts(purchases).where(F.col("order_date").isNotNull()), menu)
+             .groupBy("customer_id", "order_date").agg(F.sum(F.col("price") * F.col("n")).alias("spent")))
+    customers = daily.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_visit"), F.count(F.lit(1)).alias("days_visited"),
+        F.coalesce(F.sum("spent"), F.lit(0)).alias("total_spent"))
+    scored = customers
+    for value, score in (("last_visit", "recency_score"), ("days_visited", "visits_score"), ("total_spent", "spend_score")):
+        fifths = _fifths(customers, value, score)
+        scored = scored.join(fifths, scored[value] == fifths[f"__{value}"]).drop(f"__{value}")
+    return scored
+
+
+CUSTOMER_SCORES_SQL = """
+WITH c AS (SELECT p.customer_id, MAX(p.order_date) AS last_visit, COUNT(DISTINCT p.order_date) AS days_visited,
+                  COALESCE(SUM(m.price), 0) AS total_spent
+           FROM purchases p JOIN menu m ON p.product_id = m.product_id
+           WHERE p.customer_id IS NOT NULL AND p.order_date IS NOT NULL GROUP BY 1)
+SELECT *, CAST(1 + 5 * (RANK() OVER (ORDER BY last_visit) - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY days_visited) - 1) // COUNT(*) OVER () AS INTEGER) AS visits_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY total_spent) - 1) // COUNT(*) OVER () AS INTEGER) AS spend_score
+FROM c
+"""
+
+
+def bought_together(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Pairs of menu products bought on the same visit, and how much more often than chance.
+
+    A visit is one customer's day. It becomes a single row with its distinct
+    products, at most the whole menu; pairs are counted before the shuffle.
+    """
+    items = (purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+             .select("customer_id", "order_date", "product_id").distinct()
+             .join(menu.select("product_id"), "product_id", "left_semi"))
+    visits = items.groupBy("customer_id", "order_date").agg(F.array_sort(F.collect_list("product_id")).alias("items"))
+    # Each product is also paired with itself, which counts its own visits; the pair of NULLs counts all visits.
+    nobody = F.array(F.struct(F.lit(None).cast("long").alias("a"), F.lit(None).cast("long").alias("b")))
+    pairs = F.flatten(F.transform("items", lambda a, i: F.transform(
+        F.slice("items", i + 1, F.size("items")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    counts = (visits.select(F.explode(F.concat(pairs, nobody)).alias("pair"))
+              .groupBy("pair.a", "pair.b").agg(F.count(F.lit(1)).alias("n")))
+    single = counts.where("a = b")
+    visits_a = single.select(F.col("a").alias("product_a"), F.col("n").alias("visits_a"))
+    visits_b = single.select(F.col("a").alias("product_b"), F.col("n").alias("visits_b"))
+    everything = counts.where("a IS NULL").select("n").scalar()
+    lift = F.col("visits_both").cast("double") * everything / (F.col("visits_a").cast("double") * F.col("visits_b"))
+    return (counts.where("a < b").select(F.col("a").alias("product_a"), F.col("b").alias("product_b"),
+                                         F.col("n").alias("visits_both"))
+            .join(visits_a, "product_a").join(visits_b, "product_b")
+            .select("product_a", "product_b", "visits_both", "visits_a", "visits_b", lift.alias("lift")))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT customer_id, order_date, product_id FROM purchases
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND product_id IN (SELECT product_id FROM menu)),
+s AS (SELECT product_id, COUNT(*) AS n FROM i GROUP BY 1),
+v AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT customer_id, order_date FROM i)),
+b AS (SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS visits_both
+      FROM i x JOIN i y ON x.customer_id = y.customer_id AND x.order_date = y.order_date AND x.product_id < y.product_id
+      GROUP BY 1, 2)
+SELECT b.*, sa.n AS visits_a, sb.n AS visits_b, CAST(visits_both AS DOUBLE) * v.n / (CAST(sa.n AS DOUBLE) * sb.n) AS lift
+FROM b JOIN s sa ON sa.product_id = product_a JOIN s sb ON sb.product_id = product_b, v
+"""
+
+
 def monthly_spend_running(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Spend per customer and calendar month, with the running total to date."""
     counted = _on_menu(_known_customers(purchases).where(F.col("order_date").isNotNull()), menu)
@@ -704,3 +816,15 @@ def run_approx_daily_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return approx_top_products(*_tables(spark, folder, "purchases", "menu"))
+
+
+def run_customer_churn(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_churn(*_tables(spark, folder, "purchases", "members"))
+
+
+def run_customer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_scores(*_tables(spark, folder, "purchases", "menu"))
+
+
+def run_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return bought_together(*_tables(spark, folder, "purchases", "menu"))

@@ -682,12 +682,57 @@ def run_load_dates(spark, folder):
     return load_vaccination_export(spark, f"{folder.rstrip('/')}/vaccinations.parquet", base)
 
 
+def run_reload(spark, folder):
+    """Replace both stored panel tables by the current exports, then list the country series from them."""
+    base = job_folder(spark, "panel_reload", folder)
+    deaths, vaccinations = _both(spark, folder)
+    typed, rejected = split_export_dates(vaccinations)
+    publish_tables(spark, base, {"covid_deaths": deaths, "vaccinations": typed, "quarantine": rejected})
+    return country_series(read_published(spark, base, "covid_deaths", schema=deaths.schema))
+
+
 LOAD_DATES_SQL = f"""
 SELECT location, {report_date_sql('date')} AS date, total_vaccinations, new_vaccinations
 FROM vaccinations WHERE {report_date_sql('date')} IS NOT NULL
 """
 
 
+# --- how far deaths trail cases ------------------------------------------------
+
+def case_death_lag(deaths: DataFrame, max_lag_days: int = 28) -> DataFrame:
+    """Correlation of each country's daily deaths with its cases 0 to ``max_lag_days`` days earlier.
+
+    Repeated reports of a day count once, with their greatest values. The
+    correlation is NULL where either side never changes.
+    """
+    daily = (countries(deaths).groupBy("location", "date")
+             .agg(F.max("new_cases").alias("cases"), F.max("new_deaths").alias("deaths")))
+    lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))).alias("lag_days")
+    cases = (daily.where(F.col("cases").isNotNull()).select("location", "date", "cases", lags)
+             .select("location", F.date_add("date", F.col("lag_days")).alias("date"), "lag_days", "cases"))
+    pairs = cases.join(daily.where(F.col("deaths").isNotNull()).select("location", "date", "deaths"), ["location", "date"])
+    varied = (F.min("cases") < F.max("cases")) & (F.min("deaths") < F.max("deaths"))
+    return pairs.groupBy("location", "lag_days").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.when(varied, F.corr(F.col("cases").cast("double"), F.col("deaths").cast("double"))).alias("correlation"))
+
+
+CASE_DEATH_LAG_SQL = """
+WITH d AS (SELECT location, date, MAX(new_cases) AS cases, MAX(new_deaths) AS deaths
+           FROM covid_deaths WHERE continent IS NOT NULL GROUP BY 1, 2)
+SELECT a.location, CAST(a.date - b.date AS INTEGER) AS lag_days, COUNT(*) AS pairs,
+       CASE WHEN MIN(b.cases) < MAX(b.cases) AND MIN(a.deaths) < MAX(a.deaths)
+            THEN corr(CAST(a.deaths AS DOUBLE), CAST(b.cases AS DOUBLE)) END AS correlation
+FROM d a JOIN d b ON a.location = b.location AND a.date - b.date BETWEEN 0 AND 28
+WHERE a.deaths IS NOT NULL AND b.cases IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def run_case_death_lag(spark, folder):
+    return case_death_lag(_deaths(spark, folder))
+
+
 # --- forecasting --------------------------------------------------------------
 
 FORECAST_SCHEMA = T.StructType([

@@ -1,4 +1,4 @@
-"""Declared schemas of the six input tables and a reader that enforces them.
+"""Declared schemas of the input tables and a reader that enforces them.
 
 Reading with a declared schema (instead of inferring one) keeps every job's
 input types fixed, lets the Parquet scan prune to the columns a plan uses,
@@ -70,6 +70,16 @@ HOUSING = T.StructType([
     T.StructField("half_bath", T.LongType()),
 ])
 
+# Times of the web store's events carry no zone.
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 SCHEMAS = {
     "menu": MENU,
     "members": MEMBERS,
@@ -77,6 +87,7 @@ SCHEMAS = {
     "covid_deaths": COVID_DEATHS,
     "vaccinations": VACCINATIONS,
     "housing": HOUSING,
+    "events": EVENTS,
 }
 
 

@@ -9,7 +9,7 @@ import math
 
 import duckdb
 
-TABLES = ("menu", "members", "purchases", "covid_deaths", "vaccinations", "housing")
+TABLES = ("menu", "members", "purchases", "covid_deaths", "vaccinations", "housing", "events")
 
 
 def _norm(v):

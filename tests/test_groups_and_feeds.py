@@ -67,3 +67,20 @@ def test_feed_export_reads_back_exactly(spark, odd, scratch):
         stored = feeds.read_feed(spark, run, name, frame.schema)
         assert stored.columns == frame.columns
         assert_same_rows(rows_of(stored), rows_of(frame))
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf001"])
+def test_owner_group_sales_add_up(spark, request, dataset):
+    sales = read_table(spark, request.getfixturevalue(dataset), "housing")
+    rows = [r for r in sales.select("parcel_id", "owner_name", "owner_address").collect() if r["parcel_id"] is not None]
+    group_of = {parcel: (group, size) for parcel, group, size in _brute_force_groups(map(tuple, rows))}
+    expected = {group: [None, size, 0, 0] for group, size in group_of.values()}
+    for r in rows:
+        found = expected[group_of[r["parcel_id"]][0]]
+        found[0] = min((x for x in (found[0], r["owner_name"]) if x is not None), default=None)
+    for r in housing.kept_sales(housing.fill_address(sales)).where("parcel_id is not null").collect():
+        found = expected[group_of[r["parcel_id"]][0]]
+        found[2] += 1
+        found[3] += r["sale_price"] or 0
+    got = {r[0]: [*r[1:4], r[4] or 0] for r in housing.owner_group_sales(sales).collect()}
+    assert got == expected

@@ -2,12 +2,13 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from casebook.operators.components import label_components
-from casebook.operators.merge import DuplicateKeyError, merge_by_key, replace_keys
-from casebook.operators.numbering import number_in_groups, previous_in_groups
+from casebook.operators.merge import DuplicateKeyError, assign_by_key, merge_by_key, replace_keys
+from casebook.operators.numbering import number_in_groups, previous_in_groups, running_total_before
 from casebook.operators.ranking import rows_at_extreme, rows_in_top_dense_ranks
 
 
@@ -114,3 +115,23 @@ def test_replace_keys_null_safe(spark):
     changed = spark.createDataFrame([(None, 10), ("c", 4)], "k string, v int")
     got = sorted(map(tuple, replace_keys(current, changed, ["k"]).collect()), key=str)
     assert got == sorted([(None, 10), ("a", 2), ("b", 3), ("c", 4)], key=str)
+
+
+def test_assign_by_key(spark):
+    target = spark.createDataFrame([(1, "p", "a", 5), (2, "p", "b", 6), (3, "q", "c", 7), (4, None, "d", 8)],
+                                   "id int, parcel string, owner string, value int")
+    roll = spark.createDataFrame([("p", None, 9), ("z", "new", 1)], "parcel string, owner string, value int")
+    once = assign_by_key(target, roll, "parcel", ["owner", "value"])
+    expected = [(1, "p", None, 9), (2, "p", None, 9), (3, "q", "c", 7), (4, None, "d", 8)]
+    assert sorted(map(tuple, once.collect())) == expected
+    assert sorted(map(tuple, assign_by_key(once, roll, "parcel", ["owner", "value"]).collect())) == expected
+    with pytest.raises(DuplicateKeyError):
+        assign_by_key(target, roll.unionByName(roll), "parcel", ["owner"])
+
+
+def test_running_total_before(spark):
+    values = random.Random(8).sample(range(1000), 300)
+    df = spark.createDataFrame([(v, v % 7) for v in values] + [(None, 2)], "v int, n int")
+    total = sum(v % 7 for v in values) + 2
+    got = {r["v"]: (r["before"], r["total"]) for r in running_total_before(df, "v", "n", partitions=5).collect()}
+    assert got == {None: (0, total), **{v: (2 + sum(x % 7 for x in values if x < v), total) for v in values}}
