@@ -21,12 +21,14 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 PASSAGE = 64
 BLOCK_ENTRIES = 8
+TEXTS_AT_ONCE = 200
 
 
 def words_of(text: str) -> list[str]:
@@ -180,6 +182,19 @@ class ItemIndex:
             yield text, self.ids[item], score, question, answer
 
 
+def item_indexes(benchmark: DataFrame, threshold: float, items_per_index: int) -> list[Broadcast]:
+    """Indexes of all items, each of about ``items_per_index`` at most, sent to the executors."""
+    spark = benchmark.sparkSession
+    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
+    parts = max(1, math.ceil(items.count() / (0.8 * items_per_index)))
+
+    def index(part: int) -> Broadcast:
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        return spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows], threshold))
+
+    return [index(part) for part in range(parts)]
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6, min_overlap: float = 0.6,
                items_per_index: int = 20000) -> DataFrame:
     """Documents that hold a test item: ``doc_id``, ``item_id``, ``score``, ``question_overlap``, ``answer_overlap``.
@@ -191,32 +206,44 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.
     Items and texts that are NULL or hold no word match nothing; repeated rows
     give repeated results.
     """
-    spark = documents.sparkSession
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     doc_type = texts.schema["doc_id"].dataType.simpleString()
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = (f"doc_id {doc_type}, item_id {item_type}, score double, question_overlap double, answer_overlap double")
-    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
-    parts = max(1, math.ceil(items.count() / (0.8 * items_per_index)))
-
-    def search(part: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows], threshold))
 
+    def search(index: Broadcast) -> DataFrame:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 ids, found = batch["doc_id"], []
-                for start in range(0, len(batch), 200):
+                for start in range(0, len(batch), TEXTS_AT_ONCE):
                     found += [(ids.iloc[start + text], *match) for text, *match in
-                              index.value.matches(batch["text"].iloc[start:start + 200].to_list(), min_overlap)]
+                              index.value.matches(batch["text"].iloc[start:start + TEXTS_AT_ONCE].to_list(), min_overlap)]
                 yield pd.DataFrame(found, columns=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
         return texts.mapInPandas(run, schema)
 
-    return reduce(DataFrame.unionByName, map(search, range(parts)))
+    return reduce(DataFrame.unionByName, map(search, item_indexes(benchmark, threshold, items_per_index)))
+
+
+def remove_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.6, min_overlap: float = 0.6,
+                 items_per_index: int = 20000) -> DataFrame:
+    """The documents in which no test item is found, with all their columns.
+
+    Parameters are those of :func:`find_leaks`. Each row is judged by its own
+    text, so NULL and repeated ids do no harm.
+    """
+    def is_clean(index: Broadcast) -> Column:
+        @F.pandas_udf("boolean")
+        def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for batch in batches:
+                clean = np.ones(len(batch), dtype=bool)
+                for start in range(0, len(batch), TEXTS_AT_ONCE):
+                    for text, *_ in index.value.matches(batch.iloc[start:start + TEXTS_AT_ONCE].to_list(), min_overlap):
+                        clean[start + text] = False
+                yield pd.Series(clean)
 
+        return judge(F.coalesce("text", F.lit("")))
 
-def remove_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no test item is found, with all their columns."""
-    leaked = find_leaks(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaked, "doc_id", "left_anti").select(*documents.columns)
+    for index in item_indexes(benchmark, threshold, items_per_index):
+        documents = documents.where(is_clean(index))
+    return documents

@@ -20,7 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.storage import held_out, labelled_sample
@@ -184,6 +184,20 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 8000, max_
     return model
 
 
+def quality_column(text: Column, model: QualityModel) -> Column:
+    """The quality (0 to 1) of each whole text of a column; NULL counts as empty."""
+    shared = SparkSession.active().sparkContext.broadcast(model)  # bounded by its vocabulary
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        m = shared.value
+        for batch in batches:
+            pooled = [m.pool(content) for content in batch]
+            yield pd.Series(m.probabilities(np.stack(pooled).astype(np.float64)) if pooled else [], dtype="float64")
+
+    return score(F.coalesce(text, F.lit("")))
+
+
 def score_quality(documents: DataFrame, model: QualityModel | None,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every whole text: ``doc_id`` and ``score`` (0 to 1, higher is better).
@@ -191,20 +205,8 @@ def score_quality(documents: DataFrame, model: QualityModel | None,
     NULL and empty texts pool to zeros and get the network's answer for them;
     without a model every score is 0.5. Repeated rows are scored alike.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    texts = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = shared.value
-        for batch in batches:
-            if m is None or batch.empty:
-                scores = np.full(len(batch), 0.5)
-            else:
-                scores = m.probabilities(np.stack([m.pool(t) for t in batch["text"]]).astype(np.float64))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
-
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInPandas(score, f"doc_id {kind}, score double")
+    score = F.lit(0.5) if model is None else quality_column(F.col(text_column), model)
+    return documents.select(F.col(id_column).alias("doc_id"), score.alias("score"))
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -215,3 +217,13 @@ def quality_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0
     scored = score_quality(documents, fit(documents, labels))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def keep_good(documents: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """The documents that score ``threshold`` or more, with all their columns.
+
+    Each row is judged by its own text, so NULL and repeated ids do no harm.
+    Without labelled texts to fit on, all documents stay.
+    """
+    model = fit(documents, labels)
+    return documents if model is None else documents.where(quality_column(F.col("text"), model) >= threshold)

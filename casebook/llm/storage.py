@@ -53,5 +53,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_doc
               .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
     # One row per document id; at most max_documents small rows are sent to every executor.
+    # Of rows with the same id one text counts, so the bound holds however often an id is repeated.
     return (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .join(F.broadcast(marked), "doc_id"))
+            .join(F.broadcast(marked), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text")))

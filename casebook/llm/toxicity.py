@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.storage import held_out, labelled_sample
@@ -207,6 +207,26 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = 8000, prio
     return model
 
 
+def toxicity_column(text: Column, model: ToxicityModel, significance: float = 0.05) -> Column:
+    """A struct of ``score`` and the significant ``passages`` for each whole text of a column; NULL counts as empty."""
+    shared = SparkSession.active().sparkContext.broadcast(model)  # its words are bounded by the fitting sample
+
+    @F.pandas_udf(f"score double, passages {SEGMENTS}")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        m = shared.value
+        for batch in batches:
+            scores, passages = [], []
+            for content in batch:
+                segments, words = document_segments(content, m.log_odds, m.gap_score)
+                scores.append(m.probability(m.evidence(segments, words, significance)))
+                marked = [(a, b, s, m.expected(s, words)) for a, b, s in segments]
+                passages.append([{"start": a, "end": b, "score": s, "expected": e}
+                                 for a, b, s, e in marked if e <= significance])
+            yield pd.DataFrame({"score": scores, "passages": passages})
+
+    return score(F.coalesce(text, F.lit("")))
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None, significance: float = 0.05,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every whole text: ``doc_id``, ``score`` (0 to 1) and the significant ``passages``.
@@ -216,28 +236,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, significan
     have no words and score like a text without evidence; without a model
     every score is 0. Repeated rows are scored alike, one result each.
     """
-    spark = documents.sparkSession
-    texts = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    shared = spark.sparkContext.broadcast(model)  # its words are bounded by the fitting sample
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = shared.value
-        for batch in filter(len, batches):
-            scores, passages = [], []
-            for text in batch["text"]:
-                if m is None:
-                    scores.append(0.0)
-                    passages.append([])
-                    continue
-                segments, words = document_segments(text, m.log_odds, m.gap_score)
-                scores.append(m.probability(m.evidence(segments, words, significance)))
-                marked = [(a, b, s, m.expected(s, words)) for a, b, s in segments]
-                passages.append([{"start": a, "end": b, "score": s, "expected": e}
-                                 for a, b, s, e in marked if e <= significance])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "passages": passages})
-
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInPandas(score, f"doc_id {kind}, score double, passages {SEGMENTS}")
+    if model is None:
+        result = F.struct(F.lit(0.0).alias("score"), F.array().cast(SEGMENTS).alias("passages"))
+    else:
+        result = toxicity_column(F.col(text_column), model, significance)
+    return (documents.select(F.col(id_column).alias("doc_id"), result.alias("result"))
+            .select("doc_id", "result.score", "result.passages"))
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -249,3 +253,15 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, threshold: float =
     scored = score_toxicity(documents, fit(documents, labels))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"), "passages")
+
+
+def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns.
+
+    Each row is judged by its own text, so NULL and repeated ids do no harm.
+    Without labelled texts to fit on, all documents stay.
+    """
+    model = fit(documents, labels)
+    if model is None:
+        return documents
+    return documents.where(toxicity_column(F.col("text"), model)["score"] < threshold)

@@ -12,32 +12,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.llm import quality, toxicity
 from casebook.llm.decontaminate import remove_leaks
 from casebook.llm.packing import pack_documents
-from casebook.llm.quality import quality_scores
 from casebook.llm.simhash import near_duplicates
 from casebook.llm.storage import read_corpus, stored
-from casebook.llm.toxicity import toxicity_scores
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scores = quality_scores(docs, read_corpus(spark, folder, "labels"))
-    rejected = scores.where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return quality.keep_good(docs, read_corpus(spark, folder, "labels"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents with toxic passages."""
-    scores = toxicity_scores(docs, read_corpus(spark, folder, "labels"))
-    rejected = scores.where("predicted = 1").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return toxicity.drop_toxic(docs, read_corpus(spark, folder, "labels"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; repeated rows count as one."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Repeated rows count as one. Rows without an id stay unless they repeat one another's text.
+    """
     repeats = near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return docs.join(repeats, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
