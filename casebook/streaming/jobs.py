@@ -87,7 +87,7 @@ def daily_revenue(spark: SparkSession, landing: str, menu: DataFrame, work: str,
         counted = batch.where(F.col("order_date").isNotNull()).join(
             menu.select("product_id", "price"), "product_id", "inner")
         delta = counted.groupBy("order_date", "customer_id").agg(
-            F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"))
+            F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue")).persist()
         carried, refolded = fold_batch(
             tables.read("day_customer", before=batch_id), delta, ["order_date"], ["order_date", "customer_id"],
             [F.sum("units").alias("units"), F.sum("revenue").alias("revenue")])
@@ -95,6 +95,7 @@ def daily_revenue(spark: SparkSession, landing: str, menu: DataFrame, work: str,
         daily = replace_keys(tables.read("daily", before=batch_id), _daily_from(refolded), ["order_date"])
         tables.commit(batch_id, {"day_customer": carried.unionByName(refolded), "daily": daily})
         refolded.unpersist()
+        delta.unpersist()
 
     _run(stream_table(spark, landing, "purchases", files_per_batch).writeStream.foreachBatch(merge), f"{work}/checkpoint")
     return tables.read("daily")
@@ -152,7 +153,7 @@ def hourly_arrivals(spark: SparkSession, landing: str, work: str, late_after_day
         hours = batch.select(F.window("recorded_at", "1 hour").alias("w"), "customer_id", late.alias("late"))
         delta = hours.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                               "customer_id").agg(
-            F.count(F.lit(1)).alias("arrivals"), F.count(F.when(F.col("late"), True)).alias("late_arrivals"))
+            F.count(F.lit(1)).alias("arrivals"), F.count(F.when(F.col("late"), True)).alias("late_arrivals")).persist()
         carried, refolded = fold_batch(
             tables.read("hour_customer", before=batch_id), delta, ["window_start"],
             ["window_start", "window_end", "customer_id"],
@@ -164,6 +165,7 @@ def hourly_arrivals(spark: SparkSession, landing: str, work: str, late_after_day
         hourly = replace_keys(tables.read("hourly", before=batch_id), changed, ["window_start"])
         tables.commit(batch_id, {"hour_customer": carried.unionByName(refolded), "hourly": hourly})
         refolded.unpersist()
+        delta.unpersist()
 
     _run(stream_table(spark, landing, "purchases", files_per_batch).writeStream.foreachBatch(merge), f"{work}/checkpoint")
     return tables.read("hourly")
@@ -218,15 +220,16 @@ def merge_customer_profiles(spark: SparkSession, landing: str, menu: DataFrame,
     def merge(batch: DataFrame, batch_id: int) -> None:
         if tables.has(batch_id):
             return
-        delta = loyalty.customer_day_facts(batch, menu)
-        facts = (tables.read("day_facts", before=batch_id).unionByName(delta)
-                 .groupBy("customer_id", "order_date")
-                 .agg(F.sum("spent").alias("spent"), F.sum("points").alias("points")).persist())
-        changed_ids = delta.select("customer_id").distinct()
-        changed = loyalty.profile_from_day_facts(facts.join(changed_ids, "customer_id", "left_semi"), members)
+        delta = loyalty.customer_day_facts(batch, menu).persist()
+        carried, refolded = fold_batch(
+            tables.read("day_facts", before=batch_id), delta, ["customer_id"], ["customer_id", "order_date"],
+            [F.sum("spent").alias("spent"), F.sum("points").alias("points")])
+        refolded = refolded.persist()
+        changed = loyalty.profile_from_day_facts(refolded, members)
         profile = replace_keys(tables.read("profile", before=batch_id), changed, ["customer_id"])
-        tables.commit(batch_id, {"day_facts": facts, "profile": profile})
-        facts.unpersist()
+        tables.commit(batch_id, {"day_facts": carried.unionByName(refolded), "profile": profile})
+        refolded.unpersist()
+        delta.unpersist()
 
     source = stream_table(spark, landing, "purchases", files_per_batch)
     _run(source.writeStream.foreachBatch(merge), f"{work}/checkpoint")
@@ -253,7 +256,7 @@ def global_daily(spark: SparkSession, landing: str, work: str, files_per_batch:
         if tables.has(batch_id):
             return
         delta = (batch.where(F.col("continent").isNotNull()).groupBy("location", "date")
-                 .agg(F.max("new_cases").alias("new_cases"), F.max("new_deaths").alias("new_deaths")))
+                 .agg(F.max("new_cases").alias("new_cases"), F.max("new_deaths").alias("new_deaths")).persist())
         carried, refolded = fold_batch(
             tables.read("location_day", before=batch_id), delta, ["date"], ["location", "date"],
             [F.max("new_cases").alias("new_cases"), F.max("new_deaths").alias("new_deaths")])
@@ -264,6 +267,7 @@ def global_daily(spark: SparkSession, landing: str, work: str, files_per_batch:
         daily = replace_keys(tables.read("daily", before=batch_id), changed, ["date"])
         tables.commit(batch_id, {"location_day": carried.unionByName(refolded), "daily": daily})
         refolded.unpersist()
+        delta.unpersist()
 
     _run(stream_table(spark, landing, "covid_deaths", files_per_batch).writeStream.foreachBatch(merge), f"{work}/checkpoint")
     return tables.read("daily")

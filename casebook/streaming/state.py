@@ -39,6 +39,14 @@ def _committed(spark: SparkSession, base: str) -> list[int]:
     return sorted(ids)
 
 
+def _newest(spark: SparkSession, base: str, before: int | None = None) -> int | None:
+    """The newest committed batch, or the newest before ``before``; older ones are not looked at."""
+    ids = sorted((int(name.split("=", 1)[1]) for name in list_children(spark, base) if name.startswith("batch=")),
+                 reverse=True)
+    return next((b for b in ids if (before is None or b < before)
+                 and path_exists(spark, f"{_batch_folder(base, b)}/{COMMIT_MARKER}")), None)
+
+
 class VersionedTables:
     """Keyed tables written as one committed version per micro-batch."""
 
@@ -53,11 +61,10 @@ class VersionedTables:
 
     def read(self, name: str, before: int | None = None) -> DataFrame:
         """Table ``name`` of the newest version committed before ``before`` (or at all)."""
-        versions = [v for v in self.committed() if before is None or v < before]
-        reader = self.spark.read.schema(self.schemas[name])
-        if not versions:
+        version = _newest(self.spark, self.base, before)
+        if version is None:
             return self.spark.createDataFrame([], self.schemas[name])
-        return reader.parquet(f"{_batch_folder(self.base, versions[-1])}/{name}")
+        return self.spark.read.schema(self.schemas[name]).parquet(f"{_batch_folder(self.base, version)}/{name}")
 
     def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
         folder = _batch_folder(self.base, batch_id)
@@ -94,7 +101,8 @@ def fold_batch(previous: DataFrame, delta: DataFrame, parts: Sequence[str], keys
 
     ``previous`` and ``delta`` hold rows keyed by ``keys`` with mergeable
     measures (sums, maxima); ``measures`` merge them again. ``parts`` is the
-    calendar slice of the key a batch touches (a day, an hour). Only stored
+    slice of the key a batch touches (a day, an hour, a customer). ``delta`` is
+    read twice, so callers persist it. Only stored
     rows of touched slices are re-aggregated with the batch; the rest are
     carried over by an anti join, map-side while the planner finds the touched
     slices small enough to broadcast. Slices compare NULL-safely.
