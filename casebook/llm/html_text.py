@@ -1,22 +1,23 @@
 """Main text of web pages by a site style tree.
 
-The pages of one host are merged into a tree of their elements. A branch whose
-content and layout hardly vary from page to page is part of the site's frame,
-not of its articles: its importance, the normalised entropy over the host's
-pages, is low. Elements that declare their part (``article``, ``nav``, a class
-such as ``ad``) have a fixed importance. Branches of low importance are cut
-from every page, and the text that remains is returned.
+The pages of one host are merged into a tree of their elements. What a branch
+holds is worth the information it carries among the host's pages: text found on
+most of them is part of the site's frame, text found on one is an article's.
+The mean of this importance over the pages is the branch's normalised entropy.
+Pages with the same text count once, so copies of an article do not make it
+look like a frame. Elements that declare themselves part of the frame (``nav``,
+a class such as ``ad``) are cut too, unless they enclose the page's main text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from zlib import crc32
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ TAG = re.compile(
     r"""|</?[a-zA-Z][^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME_PART = re.compile(r"[a-z]+")
+NUMBER = re.compile(r"\d+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template textarea title iframe svg".split())
@@ -36,64 +38,85 @@ CLOSED_BY_NEXT = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr"
                   "th": ("tr", "table"), "option": ("select",)}
 MAIN = frozenset("article main".split())
 FRAME_TAGS = frozenset("nav footer aside form button select dialog menu".split())
-# Parts of class, id and role names that declare something other than the article.
+# Names of classes, ids and roles that declare something other than the article.
 FRAME_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices notification
 popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe toolbar
 widget""".split())
-NODE = "host string, path string, feature int, value long, part int, n long"
+# Words that say how something is laid out, not what it is: "comment-list" is about comments, "social-history" about history.
+LAYOUT_NAMES = frozenset("""area bar block body bottom box button buttons col column container content form group icons inner
+item items left links list main outer panel right row section signup slot top unit wrap wrapper""".split())
+# Running text, labels and cells belong to the block around them and are not judged alone.
+PARTS = INLINE | frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 hgroup label legend li summary tbody td tfoot th "
+                           "thead tr".split())
+MOST = 2 / 3
+NODE = "host string, page long, nodes array<struct<path: long, content: long, layout: long>>"
 
 
 class Element:
-    """An open element: its place in the style tree and a running hash of what it holds."""
+    """An open element: its place in the style tree, a running hash of what it holds, and its amounts of text."""
 
-    __slots__ = ("tag", "path", "part", "cut", "content", "layout", "inside_main")
+    __slots__ = ("tag", "path", "parent", "frame", "main", "inside_main", "judged", "content", "layout", "size", "clear", "core")
 
-    def __init__(self, tag: str, path: str, part: int, cut: bool, inside_main: bool):
-        self.tag, self.path, self.part, self.cut, self.inside_main = tag, path, part, cut, inside_main
+    def __init__(self, tag: str, path: int, parent: int, frame: bool, main: bool, inside_main: bool, judged: bool):
+        self.tag, self.path, self.parent, self.frame = tag, path, parent, frame
+        self.main, self.inside_main, self.judged = main, inside_main, judged
         self.content = self.layout = 0
+        # Characters in all, outside frame elements below, and of these in an article.
+        self.size = self.clear = self.core = 0
 
 
-def walk_page(html: str, cut_paths: frozenset[str] = frozenset()) -> tuple[list[str], list[Element]]:
-    """Text blocks outside ``cut_paths`` in page order, and all elements of the page.
+def signed_hash(text: str, seed: int = 0) -> int:
+    value = xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), seed & 0xFFFFFFFFFFFFFFFF)
+    return value - (value >> 63 << 64)
 
-    An element's ``part`` is 1 for the article and what encloses it, -1 for
-    what declares itself part of the frame, otherwise 0.
+
+def names_frame(names: str) -> bool:
+    """True if what one of the names is about, its last word that tells more than layout, is a part of the frame."""
+    for name in names.lower().split():
+        telling = [word for word in NAME_PART.findall(name) if word not in LAYOUT_NAMES]
+        if telling and telling[-1] in FRAME_NAMES:
+            return True
+    return False
+
+
+def read_page(html: str) -> tuple[list[tuple[int, str]], list[Element]]:
+    """The page's texts, each with the number of its element, and its elements in page order.
+
+    A single space with the number 0 parts blocks. Element 0 is the page.
     """
-    blocks: list[str] = []
-    current: list[str] = []
-    elements: list[Element] = []
-    stack = [Element("", "", 0, False, False)]
-
-    def end_block() -> None:
-        if current:
-            text = " ".join("".join(current).split())
-            if text:
-                blocks.append(text)
-            current.clear()
+    texts: list[tuple[int, str]] = []
+    elements = [Element("", 0, 0, False, False, False, False)]
+    stack = [0]
 
     def add_text(text: str) -> None:
         if text:
-            top = stack[-1]
-            top.content = (top.content * 31 + crc32(text.strip().encode())) & 0xFFFFFFFFFFFF
-            if not top.cut:
-                current.append(unescape(text) if "&" in text else text)
+            texts.append((stack[-1], unescape(text) if "&" in text else text))
+            words = text.strip()
+            if words:
+                top = elements[stack[-1]]
+                top.content = (top.content * 31 + crc32(words.encode("utf-8", "replace"))) & 0xFFFFFFFFFFFF
+                top.size += len(words)
+                top.clear += len(words)
 
     def close() -> None:
-        done, parent = stack.pop(), stack[-1]
+        done = elements[stack.pop()]
+        parent = elements[done.parent]
         parent.content = (parent.content * 31 + done.content) & 0xFFFFFFFFFFFF
-        parent.layout = (parent.layout * 31 + crc32(done.tag.encode())) & 0xFFFFFFFFFFFF
-        if done.part == 1:
-            parent.part = 1  # what encloses an article stays
-        elements.append(done)
+        parent.layout = (parent.layout * 31 + crc32(done.tag.encode("utf-8", "replace"))) & 0xFFFFFFFFFFFF
+        parent.size += done.size
+        if not done.frame:
+            parent.clear += done.clear
+            parent.core += done.clear if done.main else done.core
 
     def close_open(tag: str, scope: tuple[str, ...]) -> None:
         for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag == tag:
+            open_tag = elements[stack[i]].tag
+            if open_tag == tag:
                 while len(stack) > i:
                     close()
                 return
-            if stack[i].tag in scope:
+            if open_tag in scope:
                 return
 
     at, size = 0, len(html)
@@ -108,7 +131,7 @@ def walk_page(html: str, cut_paths: frozenset[str] = frozenset()) -> tuple[list[
             continue
         tag = tag.lower()
         if tag not in INLINE:
-            end_block()
+            texts.append((0, " "))
         if found[1]:
             close_open(tag, ())
             continue
@@ -123,74 +146,126 @@ def walk_page(html: str, cut_paths: frozenset[str] = frozenset()) -> tuple[list[
             close_open("p", ("td", "th", "li", "div", "article", "section", "main", "table", "button"))
         if tag in CLOSED_BY_NEXT:
             close_open(tag, CLOSED_BY_NEXT[tag])
-        top = stack[-1]
+        top = elements[stack[-1]]
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(found[3])} if found[3] else {}
-        inside = top.inside_main or tag in MAIN or names.get("role") == "main"
-        words = set(NAME_PART.findall(" ".join(names.values()).lower()))
-        frame = tag in FRAME_TAGS or bool(words & FRAME_NAMES) or (not inside and (tag == "header" or "header" in words))
-        part = -1 if frame else int(inside)
-        path = f"{top.path}/{tag}" + (f".{names['class']}" if names.get("class") else "") + "!" * (frame and tag not in FRAME_TAGS)
-        stack.append(Element(tag, path, part, top.cut or path in cut_paths, inside and not frame))
+        main = tag in MAIN or names.get("role") == "main"
+        inside, named = top.inside_main or main, " ".join(names.values())
+        frame = tag not in INLINE and (tag in FRAME_TAGS or names_frame(named) or (
+            not inside and (tag == "header" or "header" in NAME_PART.findall(named.lower()))))
+        # Numbers in class names tell single elements apart, not kinds of elements.
+        kind = NUMBER.sub("", names.get("class", ""))
+        elements.append(Element(tag, signed_hash(f"{tag}.{kind}", top.path), stack[-1], frame, main, inside and not frame,
+                                tag not in PARTS and (tag != "p" or bool(kind))))
+        stack.append(len(elements) - 1)
     while len(stack) > 1:
         close()
-    end_block()
-    return blocks, elements
+    return texts, elements
+
+
+def frame_elements(elements: list[Element], repeated: frozenset[int]) -> list[bool]:
+    """For each element, whether it declares itself part of the frame or lies in one that does.
+
+    An element around most of the page's text is no frame, whatever its name,
+    unless its content is ``repeated`` or an article stands outside it.
+    """
+    cut = [False] * len(elements)
+    around = [0] * len(elements)  # the nearest element that was taken for a frame by name only
+    for i, e in enumerate(elements[1:], 1):
+        cut[i], around[i] = cut[e.parent], around[e.parent]
+        if e.frame and not cut[i]:
+            beside = elements[around[i]].core
+            if 2 * e.size > elements[0].size and 20 * beside < e.size and node_key(e) not in repeated:
+                around[i] = i
+            else:
+                cut[i] = True
+    return cut
+
+
+def node_key(element: Element) -> int:
+    """One number for an element's place in the style tree and its content."""
+    return element.path ^ (element.content << 15)
+
+
+def page_text(html: str, repeated: frozenset[int] = frozenset()) -> tuple[str, list[Element]]:
+    """The page's text outside its frame, and the elements that text lies in.
+
+    ``repeated`` holds the keys of nodes with low importance. Where they hold
+    most of the text that is left, the page is a copy of others with small
+    changes, and they stay.
+    """
+    texts, elements = read_page(html)
+    cut = frame_elements(elements, repeated)
+    if repeated:
+        without = cut.copy()
+        for i, e in enumerate(elements[1:], 1):
+            without[i] = cut[i] or without[e.parent] or (e.judged and node_key(e) in repeated)
+        left = sum(len(text.strip()) for i, text in texts if not cut[i])
+        if sum(len(text.strip()) for i, text in texts if not without[i]) >= (1 - MOST) * left:
+            cut = without
+    return (" ".join("".join(text for i, text in texts if not cut[i]).split()),
+            [e for e, gone in zip(elements, cut) if e.judged and e.content and not gone])
 
 
 def style_tree(pages: DataFrame, layout_share: float = 0.1) -> DataFrame:
-    """The merged elements of each host: ``host``, ``path``, ``pages`` and ``importance`` (0 to 1).
+    """The merged elements of each host: ``host``, ``node``, ``pages``, ``of_pages`` and ``importance`` (0 to 1).
 
-    ``pages`` has ``host`` and ``html``. Importance is the entropy of an
-    element's content, and for ``layout_share`` that of its layout, over the
-    host's pages, as a share of the highest possible.
+    ``pages`` has ``host`` and ``html``. A node is an element's place together
+    with its content, found on ``pages`` of the ``of_pages`` distinct pages
+    that have the place. Importance is the information of the content, and for
+    ``layout_share`` the entropy of the place's layout, as a share of the
+    highest possible.
     """
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            seen: Counter = Counter()
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            rows = []
             for host, html in zip(batch["host"], batch["html"]):
-                merged: dict[str, list[int]] = {}
-                for e in walk_page(html)[1]:
-                    node = merged.setdefault(e.path, [0, 0, e.part])
-                    node[0] = (node[0] * 31 + e.content) & 0xFFFFFFFFFFFF
-                    node[1] = (node[1] * 31 + e.layout) & 0xFFFFFFFFFFFF
-                    node[2] = max(node[2], e.part)
-                for path, (content, layout, part) in merged.items():
-                    seen[host, path, 0, content, part] += 1
-                    seen[host, path, 1, layout, part] += 1
-            yield pd.DataFrame([(*key, n) for key, n in seen.items()],
-                               columns=["host", "path", "feature", "value", "part", "n"])
-
-    counted = (pages.select("host", "html").mapInPandas(merge, NODE)
-               .groupBy("host", "path", "feature", "value").agg(F.sum("n").alias("n"), F.max("part").alias("part")))
-    total, spread = F.sum("n"), F.sum(F.col("n") * F.log("n"))
-    entropy = (counted.groupBy("host", "path", "feature")
-               .agg(total.alias("pages"), F.max("part").alias("part"),
-                    F.when(total > 1, (F.log(total) - spread / total) / F.log(total)).otherwise(1.0).alias("entropy")))
-    share = F.when(F.col("feature") == 1, F.lit(layout_share)).otherwise(1 - layout_share)
-    return (entropy.groupBy("host", "path")
-            .agg(F.max("pages").alias("pages"), F.max("part").alias("part"), F.sum(share * F.col("entropy")).alias("varied"))
-            .select("host", "path", "pages", F.when(F.col("part") == 1, 1.0).when(F.col("part") == -1, 0.0)
-                    .otherwise(F.col("varied")).alias("importance"), (F.col("part") != 0).alias("declared")))
+                text, kept = page_text(html)
+                if kept:
+                    nodes = sorted({(e.path, e.content, e.layout) for e in kept})
+                    rows.append((host, signed_hash(text), [dict(zip(("path", "content", "layout"), n)) for n in nodes]))
+            yield pd.DataFrame(rows, columns=["host", "page", "nodes"])
+
+    distinct = pages.select("host", "html").mapInPandas(read, NODE).groupBy("host", "page").agg(F.min("nodes").alias("nodes"))
+    # Each page counts once for a place, for its content there, and for its layout there.
+    seen = F.array_distinct(F.flatten(F.transform("nodes", lambda n: F.array(
+        F.struct(n["path"].alias("path"), F.lit(0).alias("feature"), F.lit(0).cast("long").alias("value")),
+        F.struct(n["path"].alias("path"), F.lit(1).alias("feature"), n["content"].alias("value")),
+        F.struct(n["path"].alias("path"), F.lit(2).alias("feature"), n["layout"].alias("value"))))))
+    counted = (distinct.select("host", F.explode(seen).alias("x")).groupBy("host", "x.path", "x.feature", "x.value")
+               .agg(F.count(F.lit(1)).alias("n")).where((F.col("feature") != 1) | (F.col("n") > 1)))
+    counted = stored(counted, "style-tree-counts")
+    layouts, spread = F.sum(F.when(F.col("feature") == 2, F.col("n"))), F.sum(F.when(F.col("feature") == 2, F.col("n") * F.log("n")))
+    places = (counted.where("feature != 1").groupBy("host", "path")
+              .agg(F.max(F.when(F.col("feature") == 0, F.col("n"))).alias("of_pages"),
+                   F.when(layouts > 1, (F.log(layouts) - spread / layouts) / F.log(layouts)).otherwise(1.0).alias("layout"))
+              .where("of_pages > 1"))
+    information = 1 - F.log("n") / F.log("of_pages")
+    return (counted.where("feature = 1").join(places, ["host", "path"])
+            .select("host", F.col("path").bitwiseXOR(F.shiftleft("value", 15)).alias("node"), F.col("n").alias("pages"), "of_pages",
+                    ((1 - layout_share) * information + layout_share * F.col("layout")).alias("importance")))
 
 
 def extract_text(pages: DataFrame, min_importance: float = 0.3, min_pages: int = 5) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
-    Elements that declare nothing are cut only if at least ``min_pages`` pages
-    of the host have them. Character references are decoded, white space is
-    one space, and blocks are joined by one space. NULL or empty pages have
-    empty text; pages without a URL form one host; repeated rows are kept.
+    Elements that declare nothing are cut only if at least ``min_pages``
+    distinct pages of the host, and a twentieth of those with such an element,
+    have them with the same content. Character references are decoded, white
+    space is one space, and blocks are joined by one space. NULL or empty pages
+    have empty text; pages without a URL form one host; repeated rows are kept.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"://([^/?#]*)", 1), F.lit("")))
     sources = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
+    # A page has a bounded number of nodes on a twentieth of all pages, so a host's list does not grow with its pages.
     cut = stored(style_tree(sources)
-                 .where((F.col("importance") < min_importance) & (F.col("declared") | (F.col("pages") >= min_pages)))
-                 .groupBy("host").agg(F.collect_set("path").alias("cut")), "style-tree")
+                 .where((F.col("importance") < min_importance) & (F.col("pages") >= min_pages)
+                        & (F.col("pages") * 20 >= F.col("of_pages")))
+                 .groupBy("host").agg(F.collect_set("node").alias("cut")), "style-tree")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in filter(len, batches):
-            texts = [" ".join(walk_page(html, frozenset(paths if paths is not None else ()))[0])
-                     for html, paths in zip(batch["html"], batch["cut"])]
+            texts = [page_text(html, frozenset(nodes.tolist() if nodes is not None else ()))[0]
+                     for html, nodes in zip(batch["html"], batch["cut"])]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts,
                                 "n_chars": [len(t) for t in texts]})
 

@@ -35,6 +35,20 @@ def test_branches_repeated_over_a_host_are_cut(spark):
     assert sorted(r["text"] for r in got) == sorted(f"Story {i}" for i in range(12))
 
 
+def texts_of(spark, htmls):
+    rows = [(i, f"http://a.b/{i}", html) for i, html in enumerate(htmls)]
+    return [r["text"] for r in html_text.extract_text(pages(spark, rows)).orderBy("page_id").collect()]
+
+
+def test_copies_and_fixed_labels_stay(spark):
+    copy = "<body><div class='post'><h2>References</h2><p><b>Note:</b> the same long story</p></div></body>"
+    own = [copy.replace("the same long", f"number {i} of another") for i in range(6)]
+    near = [f"<body><div class='post'>A story that many pages tell again</div><div class='at'>{i}</div></body>" for i in range(9)]
+    got = texts_of(spark, [copy] * 40 + own)
+    assert got == ["References Note: the same long story"] * 40 + [f"References Note: number {i} of another story" for i in range(6)]
+    assert texts_of(spark, near) == [f"A story that many pages tell again {i}" for i in range(9)]
+
+
 def test_url_rules_and_reputation(spark):
     cases = [("https://Example.ORG/es/1?x", "example.org", "/es/1", "example.org/es/", "block"),
              ("https://a.example.org/en/12", "a.example.org", "/en/12", "example.org/en/1", "block"),
