@@ -49,6 +49,14 @@ def test_copies_and_fixed_labels_stay(spark):
     assert texts_of(spark, near) == [f"A story that many pages tell again {i}" for i in range(9)]
 
 
+def test_names_alone_do_not_cut_the_main_text(spark):
+    assert texts_of(spark, [
+        "<body><form id='aspnetForm'><nav>Menu</nav><div>A whole page of text</div></form></body>",
+        "<body class='right-sidebar'><div>Another page of text</div><div class='right-sidebar'>More</div></body>",
+        "<article><p>Life</p><section class='social-history'>How people lived</section><div class='social'>Like</div></article>",
+    ]) == ["A whole page of text", "Another page of text", "Life How people lived"]
+
+
 def test_url_rules_and_reputation(spark):
     cases = [("https://Example.ORG/es/1?x", "example.org", "/es/1", "example.org/es/", "block"),
              ("https://a.example.org/en/12", "a.example.org", "/en/12", "example.org/en/1", "block"),
