@@ -57,6 +57,14 @@ def test_names_alone_do_not_cut_the_main_text(spark):
     ]) == ["A whole page of text", "Another page of text", "Life How people lived"]
 
 
+def test_numbered_classes_are_one_kind_and_add_nothing_to_a_host(spark):
+    rows = [(i, "u", f"<div class='comment comment-{i}'>Mine {i}</div><div class='box box-{i}'>Always</div><p>Story number {i}</p>", "h")
+            for i in range(30)]
+    tree = html_text.style_tree(spark.createDataFrame(rows, "page_id long, url string, html string, host string")).collect()
+    assert [(r["pages"], r["of_pages"]) for r in tree] == [(30, 30)]
+    assert texts_of(spark, [r[2] for r in rows]) == [f"Story number {i}" for i in range(30)]
+
+
 def test_url_rules_and_reputation(spark):
     cases = [("https://Example.ORG/es/1?x", "example.org", "/es/1", "example.org/es/", "block"),
              ("https://a.example.org/en/12", "a.example.org", "/en/12", "example.org/en/1", "block"),
