@@ -65,6 +65,12 @@ def test_numbered_classes_are_one_kind_and_add_nothing_to_a_host(spark):
     assert texts_of(spark, [r[2] for r in rows]) == [f"Story number {i}" for i in range(30)]
 
 
+def test_repeated_parts_of_an_article_are_cut(spark):
+    htmls = [f"<main><div>Story number {i} is told here</div><div>By our staff</div></main>"
+             f"<aside><article>Elsewhere {i}</article></aside>" for i in range(12)]
+    assert texts_of(spark, htmls) == [f"Story number {i} is told here" for i in range(12)]
+
+
 def test_url_rules_and_reputation(spark):
     cases = [("https://Example.ORG/es/1?x", "example.org", "/es/1", "example.org/es/", "block"),
              ("https://a.example.org/en/12", "a.example.org", "/en/12", "example.org/en/1", "block"),
