@@ -17,7 +17,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.llm.components import linked_groups
@@ -142,6 +142,33 @@ def fingerprint_links(distinct: DataFrame, radius: int = 2, piece: int = PIECE)
     return meetings.select("hosts", "guests").mapInPandas(compare, "a long, b long")
 
 
+def grouped_fingerprints(marked: DataFrame, first: Column, radius: int) -> DataFrame:
+    """Each fingerprint of ``marked`` once, with the aggregate ``first`` of its rows and the ``group`` it is linked to."""
+    distinct = stored(marked.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    groups = linked_groups(fingerprint_links(distinct, radius))
+    return distinct.join(groups, distinct["fingerprint"] == groups["id"], "left").select(
+        *distinct.columns, F.coalesce("group", "fingerprint").alias("group"))
+
+
+def keep_first_of_each(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns: that of the smallest id, then of the smallest text hash.
+
+    Rows are chosen one by one, so two texts under one id are judged apart, and
+    rows without an id, which come last, are compared like any other.
+    """
+    @F.pandas_udf("long")
+    def compute(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
+
+    marked = stored(documents.withColumns({"fingerprint_": compute(F.coalesce("text", F.lit(""))),
+                                           "row_": F.monotonically_increasing_id()}), "marked-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), "row_")
+    rows = marked.select(F.col("fingerprint_").alias("fingerprint"), order.alias("row"))
+    grouped = grouped_fingerprints(rows, F.min("row").alias("first"), radius)
+    chosen = stored(grouped.groupBy("group").agg(F.min("first").alias("first")).select("first.row_"), "chosen-rows")
+    return marked.join(chosen, "row_", "left_semi").select(*documents.columns)
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose fingerprints link at ``radius`` or fewer differing bits.
@@ -153,10 +180,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int =
     all NULL has a NULL component.
     """
     marked = stored(fingerprints(documents, shingle_words, id_column, text_column), "fingerprints")
-    distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = linked_groups(fingerprint_links(distinct, radius))
-    grouped = distinct.join(groups, distinct["fingerprint"] == groups["id"], "left").select(
-        "fingerprint", "first_id", F.coalesce("group", "fingerprint").alias("group"))
+    grouped = grouped_fingerprints(marked, F.min("doc_id").alias("first_id"), radius)
     smallest = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     named = stored(grouped.join(smallest, "group").select("fingerprint", "component_id"), "components")
     return marked.join(named, "fingerprint").select(

@@ -10,12 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casebook.llm import quality, toxicity
 from casebook.llm.decontaminate import remove_leaks
 from casebook.llm.packing import pack_documents
-from casebook.llm.simhash import near_duplicates
+from casebook.llm.simhash import keep_first_of_each
 from casebook.llm.storage import read_corpus, stored
 
 
@@ -30,12 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
-
-    Repeated rows count as one. Rows without an id stay unless they repeat one another's text.
-    """
-    repeats = near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep one row of each near-duplicate group: that with the smallest id, or one without an id where none has any."""
+    return keep_first_of_each(docs)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
