@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casebook.llm import decontaminate, html_text, licences, packing, quality, simhash, topk, toxicity, url_filter, warc
+from casebook.llm import (decontaminate, divergence, filter_audit, html_text, licences, packing, quality, simhash,
+                          token_counts, topk, toxicity, url_filter, warc)
 from casebook.llm.storage import read_corpus
 
 
@@ -64,3 +65,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to web archives, and the records read back."""
     return warc.archive_round_trip(spark, read_corpus(spark, folder, "pages"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common document filters remove in every order, for each source."""
+    return filter_audit.audit_filters(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "labels"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms each source overuses."""
+    return divergence.compare_sources(read_corpus(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document in bytes and tokens, with the vocabulary in ``TOKENIZER_DIR``."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(read_corpus(spark, folder, "documents"), model)
