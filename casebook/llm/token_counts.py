@@ -27,8 +27,8 @@ NO_PAIR = np.iinfo(np.int64).max
 class PieceCounter:
     """Counts the pieces that a byte-pair model with byte fallback cuts a text into.
 
-    The counts equal those of the model's own encoder. ``cached_words`` bounds
-    how many word counts are remembered. A word of more than
+    The counts equal those of the model's own encoder. Word counts are
+    remembered until there are more than ``cached_words``. A word of more than
     ``longest_in_step`` characters is merged on its own and not remembered, so
     that it does not prolong the rounds of all others.
     """
@@ -50,19 +50,23 @@ class PieceCounter:
         self.pairs, self.pair_ranks, self.joined = (np.array(c, dtype=np.int64) for c in zip(*merges))
         # A character without a piece of its own counts as its bytes.
         self.weights = np.array([1 if s in scores else len(s.encode()) for s in symbols], dtype=np.int64)
-        self.characters = {ord(s): i for s, i in symbols.items() if len(s) == 1}
+        self.characters = np.full(0x110000, -1, dtype=np.int64)
+        for symbol, number in symbols.items():
+            if len(symbol) == 1:
+                self.characters[ord(symbol)] = number
 
     def count(self, texts: list[str]) -> list[int]:
         """The number of pieces of each text."""
         cut = [WORD.findall(text) for text in self.model.normalize(texts)]
-        new = list({word for words in cut for word in words} - self.known.keys())
-        counts = dict(zip(new, self.merge(new).tolist()))
-        if len(self.known) + len(new) > self.cached_words:
-            counts |= {word: self.known[word] for words in cut for word in words if word in self.known}
+        if len(self.known) > self.cached_words:
             self.known = {}
-        self.known |= counts
-        found = [sum(map(self.known.__getitem__, words)) for words in cut]
-        for word in counts:
+        found = [list(map(self.known.get, words)) for words in cut]
+        new = list({word for words, counts in zip(cut, found) if None in counts
+                    for word, count in zip(words, counts) if count is None})
+        self.known.update(zip(new, self.merge(new).tolist()))
+        found = [sum(map(self.known.__getitem__, words) if None in counts else counts)
+                 for words, counts in zip(cut, found)]
+        for word in new:
             if len(word) > self.longest_in_step:
                 del self.known[word]
         return found
@@ -80,8 +84,7 @@ class PieceCounter:
         if not words:
             return counts
         points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype="<u4")
-        distinct, where = np.unique(points, return_inverse=True)
-        symbols = np.array([self.characters.get(int(c), -1) for c in distinct], dtype=np.int64)[where]
+        symbols = self.characters[points]
         lengths = np.array([len(w) for w in words])
         word = np.repeat(np.arange(len(words)), lengths)
         unknown = symbols < 0
@@ -92,10 +95,14 @@ class PieceCounter:
             counts[number] += self.merge_alone(symbols[ends[number] - lengths[number]:ends[number]])
         short = lengths[word] <= self.longest_in_step
         symbols, word = symbols[short], word[short]
+        ranks, joined = np.full(len(symbols), NO_PAIR), np.zeros(len(symbols), dtype=np.int64)
+        changed = np.arange(len(symbols))
         while len(symbols):
-            ranks, joined = self.look_up(symbols[:-1], symbols[1:])
-            ranks = np.append(np.where(word[:-1] == word[1:], ranks, NO_PAIR), NO_PAIR)
-            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            changed = changed[(changed >= 0) & (changed < len(symbols) - 1)]
+            ranks[changed], joined[changed] = self.look_up(symbols[changed], symbols[changed + 1])
+            ends = np.append(word[1:] != word[:-1], True)
+            ranks[ends] = NO_PAIR
+            first = np.flatnonzero(np.append(True, ends[:-1]))
             lowest = np.repeat(np.minimum.reduceat(ranks, first), np.diff(np.append(first, len(word))))
             done = lowest == NO_PAIR
             left = done & (symbols >= 0)
@@ -104,7 +111,9 @@ class PieceCounter:
             at = at[np.append(True, word[at[1:]] != word[at[:-1]])] if len(at) else at  # the leftmost of equal pairs
             symbols[at] = joined[at]
             done[at + 1] = True
-            symbols, word = symbols[~done], word[~done]
+            places = np.cumsum(~done) - 1
+            symbols, word, ranks, joined = (values[~done] for values in (symbols, word, ranks, joined))
+            changed = np.concatenate([places[at] - 1, places[at]])
         return counts
 
     def merge_alone(self, symbols: np.ndarray) -> int:
