@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,30 +21,45 @@ from casebook.llm.storage import stored
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
-def count_terms(batches: Iterator[pd.DataFrame], held_terms: int = 300_000) -> Iterator[pd.DataFrame]:
+def count_terms(batches: Iterator[pa.RecordBatch], held_terms: int = 500_000) -> Iterator[pa.RecordBatch]:
     """Sum documents and occurrences of every term over a task's texts, weighted by how often each source has the text.
 
-    The sums are passed on whenever ``held_terms`` of them are held.
+    One row for each language and term, with its documents, occurrences and a
+    list of the sources that have it, each with the occurrences there. The sums are passed
+    on whenever ``held_terms`` of them are held.
     """
-    documents: dict[tuple, Counter] = defaultdict(Counter)
-    occurrences: dict[tuple, Counter] = defaultdict(Counter)
-
-    def sums() -> Iterator[pd.DataFrame]:
-        for (lang, source), terms in documents.items():
-            found = occurrences[lang, source]
-            yield pd.DataFrame({"lang": lang, "source": source, "term": list(terms), "documents": list(terms.values()),
-                                "occurrences": [found[term] for term in terms]})
+    documents: dict[str, Counter] = defaultdict(Counter)
+    occurrences: dict[str, dict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
+
+    def sums() -> Iterator[pa.RecordBatch]:
+        for lang, terms in documents.items():
+            place = dict(zip(terms, range(len(terms))))
+            sources, counts = list(occurrences[lang]), list(occurrences[lang].values())
+            term = np.concatenate([np.fromiter(map(place.__getitem__, c), np.int64, len(c)) for c in counts])
+            by_term = np.argsort(term, kind="stable")
+            source = np.repeat(np.arange(len(sources), dtype=np.int32), list(map(len, counts)))[by_term]
+            n = np.concatenate([np.fromiter(c.values(), np.int64, len(c)) for c in counts])[by_term]
+            starts = np.append(0, np.cumsum(np.bincount(term, minlength=len(terms)))).astype(np.int32)
+            held = pa.StructArray.from_arrays([pa.array(sources, pa.string()).take(pa.array(source)), pa.array(n)],
+                                              ["source", "n"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(terms), pa.string()), pa.array(list(terms), pa.binary()),
+                 pa.array(terms.values(), pa.int64()), pa.array(np.add.reduceat(n, starts[:-1])),
+                 pa.ListArray.from_arrays(pa.array(starts), held)], ["lang", "term", "documents", "n", "held"])
         documents.clear()
         occurrences.clear()
 
     for batch in batches:
-        for lang, text, sources, copies in zip(batch["lang"], batch["text"], batch["sources"], batch["copies"]):
+        for lang, text, held in zip(*(batch[c].to_pylist() for c in ("lang", "text", "held"))):
             terms = Counter(text.translate(LETTERS).split())
-            for source, times in zip(sources, copies):
-                times = int(times)
-                documents[lang, source].update(dict.fromkeys(terms, 1) if times == 1 else dict.fromkeys(terms, times))
-                occurrences[lang, source].update(terms if times == 1 else {t: n * times for t, n in terms.items()})
-            if sum(map(len, documents.values())) > held_terms:
+            if not terms:
+                continue
+            documents[lang].update(dict.fromkeys(terms, sum(copies["n"] for copies in held)))
+            for copies in held:
+                times = copies["n"]
+                occurrences[lang][copies["source"]].update(
+                    terms if times == 1 else {term: n * times for term, n in terms.items()})
+            if sum(len(c) for by_source in occurrences.values() for c in by_source.values()) > held_terms:
                 yield from sums()
     yield from sums()
 
@@ -74,16 +90,15 @@ def compare_sources(documents: DataFrame, min_documents: int = 30, smoothing: in
     copies = (texts.groupBy("lang", "digest", "source").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "n")).alias("held")))
     distinct = texts.groupBy("lang", "digest").agg(F.first("text").alias("text"))
-    collapsed = distinct.join(copies, ["lang", "digest"]).select(
-        "lang", F.col("text").cast("binary").alias("text"), F.col("held.source").alias("sources"),
-        F.col("held.n").alias("copies"))
-    counted = stored(collapsed.mapInPandas(count_terms, "lang string, source string, term binary, documents long, "
-                                                        "occurrences long")
-                     .groupBy("lang", "source", F.col("term").cast("string").alias("term"))
-                     .agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("n")), "term-counts")
+    collapsed = distinct.join(copies, ["lang", "digest"]).select("lang", F.col("text").cast("binary").alias("text"), "held")
+    counted = stored(collapsed.mapInArrow(count_terms, "lang string, term binary, documents long, n long, "
+                                                       "held array<struct<source: string, n: long>>"), "term-counts")
     common = (counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n"))
               .where(F.col("documents") >= min_documents).drop("documents"))
-    kept = stored(counted.drop("documents").join(common, ["lang", "term"]), "kept-terms")
+    # Rare terms, which are most of them, are gone before their sources are looked at.
+    kept = stored(counted.drop("n").join(common, ["lang", "term"]).select("lang", "term", "lang_n", F.inline("held"))
+                  .groupBy("lang", "source", F.col("term").cast("string").alias("term"), "lang_n")
+                  .agg(F.sum("n").alias("n")), "kept-terms")
 
     def smoothed(count: Column | str, total: str) -> Column:
         return share(count, total, "terms", smoothing, scale)

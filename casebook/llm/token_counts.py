@@ -151,21 +151,24 @@ def shared_counter(model: bytes) -> PieceCounter:
 
 
 def count_tokens(documents: DataFrame, model_path: str, limit: int = 4096, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
+                 text_column: str = "text", texts_at_once: int = 1000) -> DataFrame:
     """Count the tokens of every text, and mark those of more than ``limit`` tokens.
 
     ``model_path`` is a byte-pair model with byte fallback that the driver can
     read; it is sent to the executors. Returns ``doc_id``, ``n_bytes`` (UTF-8),
     ``n_tokens`` and ``over_limit``, one row for each row of ``documents``,
     repeated ones included. A NULL or empty text has no bytes and no tokens.
-    Special strings in a text are ordinary text, and none are added.
+    Special strings in a text are ordinary text, and none are added. A worker
+    holds the words of ``texts_at_once`` texts in memory.
     """
     with open(model_path, "rb") as file:
         model = documents.sparkSession.sparkContext.broadcast(file.read())
 
     @F.pandas_udf("long")
     def tokens(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared_counter(model.value).count(texts.tolist()), dtype="int64")
+        counter, held = shared_counter(model.value), texts.tolist()
+        return pd.Series([n for at in range(0, len(held), texts_at_once)
+                          for n in counter.count(held[at:at + texts_at_once])], dtype="int64")
 
     text = F.coalesce(F.col(text_column), F.lit(""))
     return (documents.select(F.col(id_column).alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"),
