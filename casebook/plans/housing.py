@@ -24,7 +24,6 @@ numbered by many tasks.
 
 from __future__ import annotations
 
-import csv
 from functools import reduce
 from operator import and_
 
@@ -32,12 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casebook.functions.text import camel_to_snake, split_at_first_comma, split_from_right, \
+from casebook.functions.text import split_at_first_comma, split_from_right, \
     split_street_city_state
 from casebook.operators.components import label_components
 from casebook.operators.fill import fill_candidates as pair_fill_candidates
 from casebook.operators.fill import fill_from_group
 from casebook.operators.merge import assign_by_key, merge_by_key
+from casebook.sources.delimited import RAW, HeaderCollisionError, read_delimited
 from casebook.operators.numbering import number_in_groups, previous_in_groups
 from casebook.sources.storage import job_folder, latest_run, publish_tables, read_published
 from casebook.sources.tables import HOUSING, read_table
@@ -446,10 +446,6 @@ def owner_address_parts(housing: DataFrame) -> DataFrame:
 
 # --- loading a spreadsheet export ------------------------------------------
 
-class HeaderCollisionError(ValueError):
-    """Two header names clean to the same column name."""
-
-
 def _parse(raw, field: T.StructField):
     col = F.col(field.name)
     if isinstance(field.dataType, T.StringType):
@@ -464,33 +460,30 @@ def _parse(raw, field: T.StructField):
     return col.try_cast(field.dataType)
 
 
+def typed_columns(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """The text columns of ``records`` parsed into ``schema``'s columns; unparseable values become NULL."""
+    missing = [f.name for f in schema.fields if f.name not in records.columns]
+    if missing:
+        raise ValueError(f"export lacks columns {missing}")
+    return records.select(*[_parse(records, f).alias(f.name) for f in schema.fields])
+
+
 def load_delimited(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Read a header-bearing CSV export into ``schema``'s columns and types.
 
     Header names are trimmed and converted to lower snake case; two headers
     that clean to the same name fail the load. Values are parsed with
     ``try_`` casts, so an unparseable value becomes NULL instead of failing
-    the job. Returns (typed rows, one row counting the unparseable values of
-    each column).
+    the job. Returns (typed rows, one row counting the records, those that do
+    not fit the header, and the unparseable values of each column).
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    # Spark renames equal headers as it reads them, so the names are taken from the header line itself.
-    header = next(csv.reader([spark.read.text(path).first()[0].removeprefix("\ufeff")]))
-    names = [camel_to_snake(c) for c in header]
-    seen: dict[str, str] = {}
-    for original, clean in zip(header, names):
-        if clean in seen:
-            raise HeaderCollisionError(f"headers {seen[clean]!r} and {original!r} both clean to {clean!r}")
-        seen[clean] = original
-    raw = raw.toDF(*names)
-    missing = [f.name for f in schema.fields if f.name not in names]
-    if missing:
-        raise ValueError(f"export lacks columns {missing}")
-    typed = raw.select(*[_parse(raw, f).alias(f.name) for f in schema.fields])
+    records = read_delimited(spark, path)
+    fitting = records.where(F.col(RAW).isNull())
+    typed = typed_columns(fitting, schema)
     checked = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
-    bad = [F.count(F.when(F.col(f.name).isNotNull() & (F.col(f.name) != "") & _parse(raw, f).isNull(), True))
+    bad = [F.count(F.when(F.col(f.name).isNotNull() & (F.col(f.name) != "") & _parse(records, f).isNull(), True))
            .alias(f.name) for f in checked]
-    rejects = raw.agg(F.count(F.lit(1)).alias("rows"), *bad)
+    rejects = records.agg(F.count(F.lit(1)).alias("rows"), F.count(RAW).alias("rejected_records"), *bad)
     return typed, rejects
 
 
@@ -501,6 +494,22 @@ def load_housing_export(spark: SparkSession, path: str, target: str) -> DataFram
     return read_published(spark, target, "typed", schema=HOUSING)
 
 
+def load_with_quarantine(spark: SparkSession, path: str, schema: T.StructType, target: str) -> DataFrame:
+    """Load an export into a typed table, and the records that do not fit its header into a quarantine table.
+
+    Both appear in one run under ``target``: ``loaded`` with ``schema``'s
+    columns, and ``quarantine`` with each record's exact text in
+    ``raw_record``. Returns all records with their ``status``, ``loaded`` or
+    ``rejected``.
+    """
+    records = read_delimited(spark, path)
+    publish_tables(spark, target, {"loaded": typed_columns(records.where(F.col(RAW).isNull()), schema),
+                                   "quarantine": records.where(F.col(RAW).isNotNull()).select(RAW)})
+    loaded = read_published(spark, target, "loaded", schema=schema).withColumn("status", F.lit("loaded"))
+    rejected = read_published(spark, target, "quarantine").withColumn("status", F.lit("rejected"))
+    return loaded.unionByName(rejected, allowMissingColumns=True)
+
+
 # --- runners over a folder of tables ----------------------------------------
 
 def _housing(spark: SparkSession, folder: str) -> DataFrame:
