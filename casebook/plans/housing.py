@@ -36,11 +36,12 @@ from casebook.functions.text import split_at_first_comma, split_from_right, \
 from casebook.operators.components import label_components
 from casebook.operators.fill import fill_candidates as pair_fill_candidates
 from casebook.operators.fill import fill_from_group
-from casebook.operators.merge import assign_by_key, merge_by_key
-from casebook.sources.delimited import RAW, HeaderCollisionError, read_delimited
+from casebook.operators.merge import assert_unique_key, merge_by_key
 from casebook.operators.numbering import number_in_groups, previous_in_groups
+from casebook.sources.delimited import RAW, HeaderCollisionError, read_delimited
 from casebook.sources.storage import job_folder, latest_run, publish_tables, read_published
 from casebook.sources.tables import HOUSING, read_table
+from casebook.sources.versions import BucketedTable
 
 REPEAT_KEY = ["parcel_id", "property_address", "sale_price", "sale_date", "legal_reference"]
 FLAG_RECODE = {"Y": "Yes", "N": "No"}
@@ -634,13 +635,48 @@ ASSESSED_COLUMNS = ["owner_name", "owner_address", "land_value", "building_value
 def assessment_update(spark: SparkSession, housing: DataFrame, roll: DataFrame, target: str) -> DataFrame:
     """Apply the assessor's roll, one entry per parcel, to every sale of the listed parcels.
 
-    The newest version stored under ``target`` is updated, or ``housing`` if
-    there is none yet. Rejects a roll that repeats a parcel before anything is
-    written; otherwise writes and returns the next version of the whole table.
+    The table stored under ``target`` is updated, or ``housing`` if there is
+    none yet. Rejects a roll that repeats a parcel before anything is written;
+    otherwise writes the next version, in which only buckets of parcels that
+    the roll lists are new.
     """
-    current = housing if latest_run(spark, target) is None else read_published(spark, target, "sales")
-    publish_tables(spark, target, {"sales": assign_by_key(current, roll, "parcel_id", ASSESSED_COLUMNS)})
-    return read_published(spark, target, "sales")
+    table = BucketedTable(spark, target, housing.schema, ["parcel_id"])
+    assert_unique_key(roll, "parcel_id")
+    if not table.versions():
+        table.append(housing)
+    table.update_from(roll, "parcel_id", ASSESSED_COLUMNS)
+    return table.read()
+
+
+def sales_table(spark: SparkSession, housing: DataFrame, target: str) -> BucketedTable:
+    """The stored sales table under ``target``, with the number of the batch that last wrote each record.
+
+    It starts as ``housing``.
+    """
+    schema = T.StructType([*housing.schema.fields, T.StructField("last_batch", T.IntegerType())])
+    table = BucketedTable(spark, target, schema, ["unique_id"])
+    table.append(housing.withColumn("last_batch", F.lit(None).cast("int")), load="start")
+    return table
+
+
+def apply_sales_batch(table: BucketedTable, number: int, corrections: DataFrame | None = None,
+                      deletions: DataFrame | None = None, records: DataFrame | None = None, keep: int = 2) -> None:
+    """Apply an arriving batch to the stored sales table, once, and keep the newest ``keep`` versions.
+
+    ``corrections`` has ``unique_id`` and the columns to replace, ``deletions``
+    has ``unique_id``, and ``records`` are new rows. They are applied in this
+    order, each as a version of its own; a batch that was interrupted goes on
+    where it stopped, and one that was applied before changes nothing.
+    """
+    batch = F.lit(number).alias("last_batch")
+    if corrections is not None:
+        columns = [c for c in corrections.columns if c != "unique_id"]
+        table.update_from(corrections.select("*", batch), "unique_id", [*columns, "last_batch"], f"{number}-corrections")
+    if deletions is not None:
+        table.delete_keys(deletions, "unique_id", f"{number}-deletions")
+    if records is not None:
+        table.append(records.select("*", batch), f"{number}-records")
+    table.expire(keep)
 
 
 def address_upsert(spark: SparkSession, housing: DataFrame, batch: DataFrame, target: str) -> DataFrame:

@@ -17,6 +17,9 @@ on DuckDB and compare.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +28,10 @@ from casebook.functions.columns import percent, ratio, name_key, week_start_mond
 from casebook.functions.dates import parse_report_date
 from casebook.operators.numbering import number_in_groups
 from casebook.operators.ranking import max_row_field, rows_at_extreme
-from casebook.sources.storage import job_folder, latest_run, make_dirs, new_version_id, publish_tables, read_published
-from casebook.sources.tables import read_table
+from casebook.sources.storage import (job_folder, latest_run, make_dirs, new_version_id, point_table, publish_tables,
+                                      read_published)
+from casebook.sources.tables import SCHEMAS, read_table
+from casebook.sources.versions import BucketedTable
 
 DEFAULT_LOCATION_PATTERN = "%states%"
 PANEL_COLUMNS = ["continent", "location", "date", "population", "total_cases", "new_cases",
@@ -244,6 +249,12 @@ STAGING_COLUMNS = ("continent STRING, location STRING, date DATE, population DOU
                    "new_vaccinations DOUBLE, rolling_people_vaccinated DOUBLE")
 
 
+STAGED = T.StructType([T.StructField("continent", T.StringType()), T.StructField("location", T.StringType()),
+                       T.StructField("date", T.DateType()), T.StructField("population", T.DoubleType()),
+                       T.StructField("new_vaccinations", T.DoubleType()),
+                       T.StructField("rolling_people_vaccinated", T.DoubleType())])
+
+
 def stage_vaccinated_share(spark: SparkSession, rolling: DataFrame, table: str, location: str) -> DataFrame:
     """Compute the vaccinated share through a typed staging table.
 
@@ -262,14 +273,17 @@ def stage_vaccinated_share(spark: SparkSession, rolling: DataFrame, table: str,
                              percent("rolling_people_vaccinated", "population"))
 
 
+# The running sum is over one row for each location and day, so a location with very many rows is no hot spot.
 VIEW_SQL = """
 CREATE OR REPLACE VIEW {view} AS
-SELECT d.continent, d.location, d.date, d.population, v.new_vaccinations,
-       SUM(v.new_vaccinations) OVER (PARTITION BY d.location ORDER BY d.date
-                                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-         AS rolling_people_vaccinated
-FROM {deaths} d JOIN {vaccinations} v ON d.location = v.location AND d.date = v.date
-WHERE d.continent IS NOT NULL AND v.date IS NOT NULL
+WITH pairs AS (SELECT d.continent, d.location, d.date, d.population, v.new_vaccinations
+               FROM {deaths} d JOIN {vaccinations} v ON d.location = v.location AND d.date = v.date
+               WHERE d.continent IS NOT NULL AND v.date IS NOT NULL),
+days AS (SELECT location, date, SUM(new_vaccinations) AS day_total FROM pairs GROUP BY location, date),
+running AS (SELECT location, date, SUM(day_total) OVER (PARTITION BY location ORDER BY date)
+                                     AS rolling_people_vaccinated FROM days)
+SELECT continent, location, date, population, new_vaccinations, rolling_people_vaccinated
+FROM pairs JOIN running USING (location, date)
 """
 
 
@@ -587,16 +601,22 @@ def run_vaccinated_staged(spark, folder):
 
 def run_vaccinated_view(spark, folder):
     base = job_folder(spark, "vaccination_view", folder)
-    typed = load_vaccination_export(spark, f"{folder.rstrip('/')}/vaccinations.parquet", f"{base}/typed")
-    spark.sql("DROP TABLE IF EXISTS panel_deaths")
-    spark.catalog.createTable("panel_deaths", path=f"{folder.rstrip('/')}/covid_deaths.parquet",
-                              source="parquet", schema=read_table(spark, folder, "covid_deaths").schema)
-    typed_path = f"{latest_run(spark, f'{base}/typed')}/typed"
-    spark.sql("DROP TABLE IF EXISTS panel_vaccinations")
-    spark.catalog.createTable("panel_vaccinations", path=typed_path, source="parquet", schema=typed.schema)
+    show_deaths(spark, folder)
+    show_load(spark, f"{folder.rstrip('/')}/vaccinations.parquet", f"{base}/typed")
     return publish_rolling_view(spark, "panel_deaths", "panel_vaccinations")
 
 
+def run_insert_loads(spark, folder):
+    """The vaccinated share from a typed table into which each year's running totals are loaded once."""
+    rolling = rolling_vaccinations(*_both(spark, folder))
+    rolling = rolling.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGED.fields])
+    target = f"{job_folder(spark, 'vaccination_loads', folder)}/{new_version_id()}"
+    table = BucketedTable(spark, target, STAGED, ["location", "date"], buckets=8)
+    for (year,) in rolling.select(F.year("date").alias("year")).distinct().orderBy("year").collect():
+        table.append(rolling.where(F.year("date") == year), load=str(year))
+    return table.read().withColumn("percent_population_vaccinated", percent("rolling_people_vaccinated", "population"))
+
+
 def run_aggregate_consistency(spark, folder):
     return aggregate_consistency(_deaths(spark, folder))
 
@@ -677,6 +697,42 @@ def load_vaccination_export(spark: SparkSession, source: str, target: str) -> Da
     return read_published(spark, target, "typed", schema=TYPED_VACCINATIONS)
 
 
+def show_deaths(spark: SparkSession, folder: str) -> None:
+    """Let catalogue table ``panel_deaths`` read the panel in ``folder``."""
+    point_table(spark, "panel_deaths", f"{folder.rstrip('/')}/covid_deaths.parquet", SCHEMAS["covid_deaths"])
+
+
+def show_load(spark: SparkSession, source: str, target: str) -> None:
+    """Load the export at ``source``, and let catalogue table ``panel_vaccinations``, with all views over it, read it.
+
+    The load before it stays as it is for queries that are reading it.
+    """
+    load_vaccination_export(spark, source, target)
+    point_table(spark, "panel_vaccinations", f"{latest_run(spark, target)}/typed", TYPED_VACCINATIONS)
+
+
+def view_after_loads(spark: SparkSession, folder: str, exports: Sequence[str], target: str) -> DataFrame:
+    """Publish the view of running totals once, load ``exports`` one after another, and read the view after each.
+
+    Returns for each load and location the view's rows, latest date and the running total on it.
+    """
+    show_deaths(spark, folder)
+    readings = {}
+    for number, export in enumerate(exports, 1):
+        show_load(spark, export, f"{target}/typed")
+        if number == 1:
+            publish_rolling_view(spark, "panel_deaths", "panel_vaccinations")
+        latest = F.max(F.struct("date", "rolling_people_vaccinated"))
+        reading = (spark.table("vaccination_rolling").groupBy("location")
+                   .agg(F.count(F.lit(1)).alias("view_rows"), latest.alias("latest"))
+                   .select(F.lit(number).alias("load_no"), "location", "view_rows", F.col("latest.date").alias("latest_date"),
+                           F.col("latest.rolling_people_vaccinated").alias("rolling_people_vaccinated")))
+        # Stored before the next load, which the view will show.
+        publish_tables(spark, f"{target}/reading-{number}", {"reading": reading})
+        readings[number] = read_published(spark, f"{target}/reading-{number}", "reading", schema=reading.schema)
+    return reduce(DataFrame.unionByName, readings.values())
+
+
 def run_load_dates(spark, folder):
     base = job_folder(spark, "vaccination_load", folder)
     return load_vaccination_export(spark, f"{folder.rstrip('/')}/vaccinations.parquet", base)

@@ -2,7 +2,8 @@
 
 These are the building blocks the cleaning scripts apply one at a time:
 reading a table whole, adding a typed empty column, dropping raw columns and
-deleting rows by a predicate. Each returns the table's next version.
+deleting rows by a predicate. Each returns the table's next version; a deletion
+is stored, and writes only the parts of the table that it changes.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.operators.tables import add_null_column, delete_where, drop_columns
+from casebook.operators.tables import add_null_column, drop_columns
+from casebook.sources.storage import job_folder, new_version_id
 from casebook.sources.tables import read_table
+from casebook.sources.versions import BucketedTable
 
 
 def run_scan_housing(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,8 +42,13 @@ DROP_RAW_ADDRESS_COLUMNS_SQL = "SELECT * EXCLUDE (owner_address, tax_district, p
 
 
 def run_delete_negative_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The panel without rows reporting negative new cases (NULL counts stay)."""
-    return delete_where(read_table(spark, folder, "covid_deaths"), F.col("new_cases") < 0)
+    """The stored panel after deleting rows that report negative new cases (NULL counts stay)."""
+    deaths = read_table(spark, folder, "covid_deaths")
+    target = f"{job_folder(spark, 'panel_deletions', folder)}/{new_version_id()}"
+    table = BucketedTable(spark, target, deaths.schema, ["location", "date"])
+    table.append(deaths)
+    table.delete_where(F.col("new_cases") < 0)
+    return table.read()
 
 
 DELETE_NEGATIVE_REPORTS_SQL = "SELECT * FROM covid_deaths WHERE NOT COALESCE(new_cases < 0, false)"

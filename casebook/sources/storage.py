@@ -56,6 +56,34 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole; one that is already there is an error."""
+    fs, hpath = _fs_path(spark, path)
+    _, draft = _fs_path(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(text.encode())
+    out.close()
+    if fs.exists(hpath) or not fs.rename(draft, hpath):
+        fs.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the calling job has written itself."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def new_version_id() -> str:
     """A version name that sorts after every earlier one."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -113,6 +141,19 @@ def latest_run(spark: SparkSession, base: str) -> str | None:
     return None
 
 
+def point_table(spark: SparkSession, name: str, path: str, schema) -> None:
+    """Let catalogue table ``name`` read the Parquet files at ``path`` from now on, creating it if it is new.
+
+    Views over the table keep working and read the new files.
+    """
+    if spark.catalog.tableExists(name):
+        quoted = path.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
+
 def read_published(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
                    schema=None, options: dict | None = None) -> DataFrame:
     """Read table ``name`` of the newest committed run under ``base``."""
