@@ -20,6 +20,8 @@ consecutive ids are fixed once, also if a task is retried on another executor.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +29,8 @@ from pyspark.sql import functions as F
 from casebook.session import ensure_checkpoint_dir
 
 
-def _slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None) -> DataFrame:
+def ordered_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str], partitions: int | None) -> DataFrame:
+    """``df`` in order of keys and ``order``, with its slice ``__slice`` and a rising number ``__seq``, checkpointed."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -54,7 +57,7 @@ def number_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     the numbering is deterministic. NULL keys group together.
     """
     keys, order = list(keys), list(order)
-    sliced = _slices(df, keys, order, partitions)
+    sliced = ordered_slices(df, keys, order, partitions)
     spans = (sliced.groupBy(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)],
                             F.col("__slice").alias("__slice_r"))
              .agg(F.count(F.lit(1)).alias("__count"), F.min("__seq").alias("__first")))
@@ -75,7 +78,7 @@ def previous_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     group gets NULLs. Equivalent to ``lag(c)`` over the group window.
     """
     keys, order, carry = list(keys), list(order), list(carry)
-    sliced = _slices(df, keys, order, partitions)
+    sliced = ordered_slices(df, keys, order, partitions)
     # Previous row inside the same slice: the slice is one balanced range
     # partition, ordered by the consecutive ids.
     in_slice = Window.partitionBy("__slice").orderBy("__seq")
@@ -112,7 +115,7 @@ def running_total_before(df: DataFrame, order: str, amount: str, name: str = "be
     ``order`` must not repeat. Each slice of the value range is summed on its
     own; only one row per slice is brought together for the offsets.
     """
-    sliced = _slices(df, [], [order], partitions)
+    sliced = ordered_slices(df, [], [order], partitions)
     in_slice = Window.partitionBy("__slice").orderBy("__seq").rowsBetween(Window.unboundedPreceding, -1)
     every_slice = Window.partitionBy(F.lit(0))
     offsets = (sliced.groupBy(F.col("__slice").alias("__slice_r")).agg(F.sum(amount).alias("__sum"))
@@ -121,3 +124,31 @@ def running_total_before(df: DataFrame, order: str, amount: str, name: str = "be
     local = sliced.withColumn("__local", F.coalesce(F.sum(amount).over(in_slice), F.lit(0)))
     joined = local.join(offsets, local["__slice"] == offsets["__slice_r"])
     return joined.select(*df.columns, (F.col("__offset") + F.col("__local")).alias(name), total)
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: str, amount: str, name: str = "running_total",
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``name``, the sum of ``amount`` over the rows of the group up to and including the row's ``order``.
+
+    Rows with an equal ``order`` share a total, NULL amounts are skipped, and
+    NULL keys and orders are equal to each other, NULL orders coming first.
+    Equivalent to a sum over a RANGE window, but a group may span many tasks:
+    each slice of it adds up its own rows, and takes the sum of those before.
+    """
+    keys = list(keys)
+    names = [f"__key_{i}" for i in range(len(keys) + 1)]
+    moments = (df.groupBy(*[F.col(c).alias(n) for c, n in zip([*keys, order], names)])
+               .agg(F.sum(amount).alias("__amount")))
+    sliced = ordered_slices(moments, names[:-1], names[-1:], partitions)
+    group = Window.partitionBy(*names[:-1], "__slice").orderBy("__seq").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*names[:-1]).orderBy("__slice_r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sliced.groupBy(*names[:-1], F.col("__slice").alias("__slice_r")).agg(F.sum("__amount").alias("__sum"))
+               .select(*[F.col(n).alias(f"{n}_r") for n in names[:-1]], "__slice_r",
+                       F.sum("__sum").over(before).alias("__offset")))
+    same_slice = reduce(and_, [F.col(n).eqNullSafe(F.col(f"{n}_r")) for n in names[:-1]],
+                        F.col("__slice") == F.col("__slice_r"))
+    within, offset = F.col("__within"), F.col("__offset")
+    totals = (sliced.withColumn("__within", F.sum("__amount").over(group)).join(offsets, same_slice)
+              .select(*names, F.coalesce(within + offset, within, offset).alias(name)))
+    same = reduce(and_, [df[c].eqNullSafe(totals[n]) for c, n in zip([*keys, order], names)])
+    return df.join(totals, same).select(*[df[c] for c in df.columns], name)

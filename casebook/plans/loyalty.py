@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.columns import first_match_rate, id_key, month_start, name_key, months_between_calendar
-from casebook.operators.numbering import running_total_before
+from casebook.operators.numbering import running_total, running_total_before
 from casebook.operators.ranking import rows_at_extreme, rows_in_top_dense_ranks
 from casebook.sources.tables import read_table
 
@@ -68,14 +68,33 @@ def _known_customers(purchases: DataFrame) -> DataFrame:
     return purchases.where(F.col("customer_id").isNotNull())
 
 
+def purchase_counts(purchases: DataFrame) -> DataFrame:
+    """Purchases as counts ``n`` per customer, day and product, walk-ins included.
+
+    The ten loyalty questions can be asked of this table as well as of the
+    purchases themselves. Stored once, it answers them all from one scan.
+    """
+    return purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _with_counts(purchases: DataFrame) -> DataFrame:
+    """Purchases with a count ``n``, which is 1 for a single purchase."""
+    return purchases if "n" in purchases.columns else purchases.withColumn("n", F.lit(1))
+
+
 def _daily_counts(purchases: DataFrame) -> DataFrame:
-    """Purchases as counts ``n`` per customer, day and product.
+    """Known customers' purchases as counts ``n`` per customer, day and product.
 
     Counted before any join, so that a customer with a large share of all
     purchases brings at most one row per day and product to the join.
     """
-    return (_known_customers(purchases).groupBy("customer_id", "order_date", "product_id")
-            .agg(F.count(F.lit(1)).alias("n")))
+    known = _known_customers(purchases)
+    return known if "n" in known.columns else purchase_counts(known)
+
+
+def _each_item():
+    """One row for each of the ``n`` purchases that a row stands for."""
+    return F.explode(F.array_repeat("product_name", F.col("n").cast("int")))
 
 
 def _member_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -88,8 +107,8 @@ def _member_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame)
 
 def total_spent(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Amount each customer spent on menu items (NULL prices skipped)."""
-    return (_on_menu(_known_customers(purchases), menu)
-            .groupBy("customer_id").agg(F.sum("price").alias("total_spent")))
+    return (_on_menu(_known_customers(_with_counts(purchases)), menu)
+            .groupBy("customer_id").agg(F.sum(F.col("price") * F.col("n")).alias("total_spent")))
 
 
 TOTAL_SPENT_SQL = """
@@ -114,9 +133,9 @@ FROM purchases WHERE customer_id IS NOT NULL GROUP BY customer_id
 
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Every item each customer bought on their first day, repeats and ties kept."""
-    counted = _on_menu(_known_customers(purchases).where(F.col("order_date").isNotNull()), menu)
+    counted = _on_menu(_known_customers(_with_counts(purchases)).where(F.col("order_date").isNotNull()), menu)
     first = rows_at_extreme(counted, ["customer_id"], "order_date", largest=False)
-    return first.select("customer_id", "order_date", "product_name")
+    return first.select("customer_id", "order_date", _each_item().alias("product_name"))
 
 
 FIRST_PURCHASE_SQL = """
@@ -132,8 +151,8 @@ FROM c JOIN f ON c.customer_id = f.customer_id AND c.order_date = f.d
 
 def top_seller(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """The most bought product or products overall, by product id."""
-    counts = (_on_menu(purchases, menu).groupBy("product_id", "product_name")
-              .agg(F.count(F.lit(1)).alias("total_bought")))
+    counts = (_on_menu(_with_counts(purchases), menu).groupBy("product_id", "product_name")
+              .agg(F.sum("n").alias("total_bought")))
     return rows_at_extreme(counts, [], "total_bought").select("product_id", "product_name", "total_bought")
 
 
@@ -147,9 +166,9 @@ SELECT * FROM c WHERE total_bought = (SELECT MAX(total_bought) FROM c)
 
 
 def _customer_product_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    return (_on_menu(_known_customers(purchases), menu)
+    return (_on_menu(_known_customers(_with_counts(purchases)), menu)
             .groupBy("customer_id", "product_id", "product_name")
-            .agg(F.count(F.lit(1)).alias("times_bought")))
+            .agg(F.sum("n").alias("times_bought")))
 
 
 def favourite_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -182,8 +201,7 @@ def _member_visit(purchases: DataFrame, menu: DataFrame, members: DataFrame, sid
     else:
         raise ValueError(side)
     picked = rows_at_extreme(qualifying, ["customer_id"], "order_date", largest=not earliest)
-    each = F.explode(F.array_repeat("product_name", F.col("n").cast("int")))
-    return picked.select("customer_id", "order_date", each.alias(item_col))
+    return picked.select("customer_id", "order_date", _each_item().alias(item_col))
 
 
 def first_after_join(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -237,9 +255,9 @@ GROUP BY p.customer_id
 
 def lifetime_points(purchases: DataFrame, menu: DataFrame, bonus_product: str = BONUS_PRODUCT) -> DataFrame:
     """Points per customer: 10 per unit of price, 20 on the bonus product; members or not."""
-    counted = _on_menu(_known_customers(purchases), menu)
-    return counted.groupBy("customer_id").agg(
-        F.sum(standard_points(bonus_product=bonus_product)).alias("lifetime_points_earned"))
+    counted = _on_menu(_known_customers(_with_counts(purchases)), menu)
+    points = standard_points(bonus_product=bonus_product) * F.col("n")
+    return counted.groupBy("customer_id").agg(F.sum(points).alias("lifetime_points_earned"))
 
 
 LIFETIME_POINTS_SQL = """
@@ -612,6 +630,23 @@ WHERE p.customer_id IS NOT NULL
 """
 
 
+def points_balance(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """The points ledger with each customer's balance after the purchase, in order of arrival.
+
+    Purchases that arrive at the same moment share a balance.
+    """
+    ledger = points_ledger(purchases, menu, members)
+    return running_total(ledger, ["customer_id"], "recorded_at", "points", "balance").select(
+        "customer_id", "recorded_at", "product_id", "points", "balance")
+
+
+POINTS_BALANCE_SQL = f"""
+SELECT customer_id, recorded_at, product_id, points,
+       SUM(points) OVER (PARTITION BY customer_id ORDER BY recorded_at) AS balance
+FROM ({POINTS_LEDGER_SQL})
+"""
+
+
 def member_vs_nonmember_spend(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Monthly customers, purchases and spend by membership status at purchase time."""
     counted = _on_menu(_daily_counts(purchases.where(F.col("order_date").isNotNull())), menu)
@@ -828,3 +863,7 @@ def run_customer_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return bought_together(*_tables(spark, folder, "purchases", "menu"))
+
+
+def run_points_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return points_balance(*_tables(spark, folder, "purchases", "menu", "members"))

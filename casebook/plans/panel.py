@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from casebook.functions.columns import percent, ratio, name_key, week_start_monday
 from casebook.functions.dates import parse_report_date
+from casebook.operators.nearest import join_nearest
 from casebook.operators.numbering import number_in_groups
 from casebook.operators.ranking import max_row_field, rows_at_extreme
 from casebook.sources.storage import (job_folder, latest_run, make_dirs, new_version_id, point_table, publish_tables,
@@ -224,6 +225,29 @@ WHERE d.continent IS NOT NULL
 """
 
 
+def vaccinations_with_last_report(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Every readable vaccination row with its location's case and death totals as last reported on or before its day.
+
+    Days that the panel lacks are covered by the report before them, however
+    old. Several reports of that day each give a row; a row without any keeps NULLs.
+    """
+    rows = (typed_vaccinations(vaccinations).where(F.col("date").isNotNull())
+            .select("location", "date", "total_vaccinations", "new_vaccinations"))
+    reports = deaths.select("location", F.col("date").alias("report_date"), "total_cases", "total_deaths")
+    return join_nearest(rows, reports, ["location"], "date", "report_date")
+
+
+LAST_REPORT_SQL = f"""
+WITH v AS (SELECT location, {report_date_sql('date')} AS date, total_vaccinations, new_vaccinations FROM vaccinations),
+n AS (SELECT v.location, v.date, MAX(d.date) AS report_date FROM (SELECT DISTINCT location, date FROM v) v
+      JOIN covid_deaths d ON d.location = v.location AND d.date <= v.date GROUP BY 1, 2)
+SELECT v.location, v.date, v.total_vaccinations, v.new_vaccinations, d.date AS report_date, d.total_cases, d.total_deaths
+FROM v LEFT JOIN n ON n.location = v.location AND n.date = v.date
+LEFT JOIN covid_deaths d ON d.location = n.location AND d.date = n.report_date
+WHERE v.date IS NOT NULL
+"""
+
+
 def vaccinated_share(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Running vaccinations as a percentage of population (not capped at 100)."""
     rolling = rolling_vaccinations(deaths, vaccinations)
@@ -589,6 +613,10 @@ def run_rolling_vaccinations(spark, folder):
     return rolling_vaccinations(*_both(spark, folder))
 
 
+def run_vaccinations_last_report(spark, folder):
+    return vaccinations_with_last_report(*_both(spark, folder))
+
+
 def run_vaccinated_share(spark, folder):
     return vaccinated_share(*_both(spark, folder))
 
