@@ -25,6 +25,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casebook.llm.storage import stored
+
 WORD = re.compile(r"\w+")
 PASSAGE = 64
 BLOCK_ENTRIES = 8
@@ -51,9 +53,14 @@ def shingles(words: list[str], size: int = 3) -> set[tuple[str, ...]]:
 
 
 class ItemIndex:
-    """Inverted index of test items with block-max scores."""
+    """Inverted index of test items with block-max scores.
+
+    ``statistics`` are the number of entries, their mean length and the entries
+    that hold each word, where the items are only part of a larger index.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple[int, str]], threshold: float,
+                 statistics: tuple[int, float, dict[str, int]] | None = None, k1: float = 1.2, b: float = 0.75):
         self.threshold, self.ids, self.sides, self.lengths = threshold, [], [], []
         entries: list[tuple[int, list[str]]] = []
         for item_id, text in sorted(items, key=lambda x: (len(x[1]), x[0], x[1])):
@@ -64,12 +71,13 @@ class ItemIndex:
                 self.sides.append(tuple(map(shingles, question_and_answer(text))))
                 self.lengths.append(len(words))
         self.items = [item for item, _ in entries]
-        holding = Counter(w for _, words in entries for w in set(words))
-        mean = sum(len(words) for _, words in entries) / max(len(entries), 1)
+        total, mean, holding = statistics or (
+            len(entries), sum(len(words) for _, words in entries) / max(len(entries), 1),
+            Counter(w for _, words in entries for w in set(words)))
         self.terms = {word: i for i, word in enumerate(holding)}
         self.postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         for entry, (_, words) in enumerate(entries):
-            scores = {w: math.log(1 + (len(entries) - holding[w] + 0.5) / (holding[w] + 0.5)) * n * (k1 + 1)
+            scores = {w: math.log(1 + (total - holding[w] + 0.5) / (holding[w] + 0.5)) * n * (k1 + 1)
                       / (n + k1 * (1 - b + b * len(words) / mean)) for w, n in Counter(words).items()}
             own = sum(scores.values())
             for word, score in scores.items():
@@ -182,15 +190,42 @@ class ItemIndex:
             yield text, self.ids[item], score, question, answer
 
 
+def count_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Entries of each part that hold a word, all entries as word ``""``, and their length as word ``" "``."""
+    for batch in batches:
+        held: Counter = Counter()
+        for part, text in zip(batch["part"], batch["text"]):
+            words = words_of(text)
+            for start in range(0, len(words), PASSAGE):
+                entry = words[start:start + PASSAGE]
+                held.update((part, word) for word in {*entry, ""})
+                held[part, " "] += len(entry)
+        yield pd.DataFrame([(*key, n) for key, n in held.items()], columns=["part", "word", "n"])
+
+
 def item_indexes(benchmark: DataFrame, threshold: float, items_per_index: int) -> list[Broadcast]:
-    """Indexes of all items, each of about ``items_per_index`` at most, sent to the executors."""
+    """Indexes of all items, each of about ``items_per_index`` at most, sent to the executors.
+
+    All share the statistics of the whole benchmark, so scores do not depend on the number of indexes.
+    """
     spark = benchmark.sparkSession
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
     parts = max(1, math.ceil(items.count() / (0.8 * items_per_index)))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).cast("int"))
+    if parts > 1:
+        counted = stored(items.mapInPandas(count_entries, "part int, word string, n long")
+                         .groupBy("part", "word").agg(F.sum("n").alias("n")), "item-words")
+        everywhere = counted.groupBy("word").agg(F.sum("n").alias("n"))
+        words = stored(counted.select("part", "word").join(everywhere, "word"), "word-statistics")
 
     def index(part: int) -> Broadcast:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        return spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows], threshold))
+        rows = [tuple(r) for r in items.where(F.col("part") == part).select("item_id", "text").collect()]
+        statistics = None
+        if parts > 1:
+            holding = {r[0]: r[1] for r in words.where(F.col("part") == part).select("word", "n").collect()}
+            total = holding.pop("", 0)
+            statistics = total, holding.pop(" ", 0) / max(total, 1), holding
+        return spark.sparkContext.broadcast(ItemIndex(rows, threshold, statistics))
 
     return [index(part) for part in range(parts)]
 

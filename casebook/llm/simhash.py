@@ -150,6 +150,14 @@ def grouped_fingerprints(marked: DataFrame, first: Column, radius: int) -> DataF
         *distinct.columns, F.coalesce("group", "fingerprint").alias("group"))
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``table`` has it."""
+    taken = {column.lower() for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_first_of_each(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One row of each group of near duplicates, with all its columns: that of the smallest id, then of the smallest text hash.
 
@@ -160,13 +168,14 @@ def keep_first_of_each(documents: DataFrame, shingle_words: int = 3, radius: int
     def compute(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
 
-    marked = stored(documents.withColumns({"fingerprint_": compute(F.coalesce("text", F.lit(""))),
-                                           "row_": F.monotonically_increasing_id()}), "marked-documents")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), "row_")
-    rows = marked.select(F.col("fingerprint_").alias("fingerprint"), order.alias("row"))
+    mark, number = unused_name(documents, "fingerprint_"), unused_name(documents, "row_")
+    marked = stored(documents.withColumns({mark: compute(F.coalesce("text", F.lit(""))),
+                                           number: F.monotonically_increasing_id()}), "marked-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), number)
+    rows = marked.select(F.col(mark).alias("fingerprint"), order.alias("row"))
     grouped = grouped_fingerprints(rows, F.min("row").alias("first"), radius)
-    chosen = stored(grouped.groupBy("group").agg(F.min("first").alias("first")).select("first.row_"), "chosen-rows")
-    return marked.join(chosen, "row_", "left_semi").select(*documents.columns)
+    chosen = stored(grouped.groupBy("group").agg(F.min("first").alias("first")).select(f"first.{number}"), "chosen-rows")
+    return marked.join(chosen, number, "left_semi").select(*documents.columns)
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2,
