@@ -5,13 +5,16 @@ manifest names the folder of every bucket in each version of the table. A
 change reads and writes the buckets that hold rows it concerns; the next
 manifest points to the new folders for these and to the old ones for the rest.
 Earlier versions stay readable for as long as they are kept, and a change that
-carries a load's name is applied once, however often it arrives.
+carries a load's name is applied once, however often it arrives. Batches of a
+stream are numbered instead, and one that is not above the last changes nothing.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +54,7 @@ class BucketedTable:
     def _manifest(self, version: int | None = None) -> dict:
         version = version or max(self.versions(), default=None)
         if version is None:
-            return {"version": 0, "buckets": self.buckets, "loads": [], "folders": {}}
+            return {"version": 0, "buckets": self.buckets, "loads": [], "batch": -1, "folders": {}}
         return json.loads(read_text(self.spark, self._manifest_path(version)))
 
     def folders(self, version: int | None = None) -> set[str]:
@@ -83,17 +86,22 @@ class BucketedTable:
         self.made_folders |= {folder for folders in written.values() for folder in folders}
         return written
 
-    def _commit(self, manifest: dict, folders: dict[str, list[str]], load: str | None) -> None:
+    @staticmethod
+    def _is_known(manifest: dict, load: str | int | None) -> bool:
+        return load <= manifest["batch"] if isinstance(load, int) else load in manifest["loads"]
+
+    def _commit(self, manifest: dict, folders: dict[str, list[str]], load: str | int | None) -> None:
         version = manifest["version"] + 1
-        loads = manifest["loads"] + ([load] if load is not None else [])
+        loads = manifest["loads"] + ([load] if isinstance(load, str) else [])
+        batch = load if isinstance(load, int) else manifest["batch"]
         write_text(self.spark, self._manifest_path(version), json.dumps(
-            {"version": version, "buckets": self.buckets, "loads": loads, "folders": folders}))
+            {"version": version, "buckets": self.buckets, "loads": loads, "batch": batch, "folders": folders}))
         self.made_versions.add(version)
 
-    def append(self, rows: DataFrame, load: str | None = None) -> bool:
+    def append(self, rows: DataFrame, load: str | int | None = None) -> bool:
         """Add ``rows`` beside the stored ones. A repeated load adds nothing and returns False."""
         manifest = self._manifest()
-        if load in manifest["loads"]:
+        if self._is_known(manifest, load):
             return False
         folders = dict(manifest["folders"])
         for bucket, new in self._write(rows).items():
@@ -101,22 +109,22 @@ class BucketedTable:
         self._commit(manifest, folders, load)
         return True
 
-    def _rewrite(self, load: str | None, concerned: Callable[[DataFrame], DataFrame],
+    def _rewrite(self, load: str | int | None, concerned: Callable[[DataFrame], DataFrame],
                  change: Callable[[DataFrame], DataFrame]) -> bool:
         """Apply ``change`` to the buckets that hold a row of ``concerned``, and to no others."""
         manifest = self._manifest()
-        if load in manifest["loads"]:
+        if self._is_known(manifest, load):
             return False
         # At most as many numbers as there are buckets.
         touched = {str(row[0]) for row in concerned(self.read()).select(self._bucket()).distinct().collect()}
         folders = {bucket: old for bucket, old in manifest["folders"].items() if bucket not in touched}
         if touched:
-            current = self._read(folder for bucket in touched for folder in manifest["folders"][bucket])
+            current = self._read(folder for bucket in touched for folder in manifest["folders"].get(bucket, []))
             folders |= self._write(change(current))
         self._commit(manifest, folders, load)
         return True
 
-    def update_from(self, source: DataFrame, key: str, columns: Sequence[str], load: str | None = None) -> bool:
+    def update_from(self, source: DataFrame, key: str, columns: Sequence[str], load: str | int | None = None) -> bool:
         """Take ``columns`` from the row of ``source`` with the same ``key``, NULLs included.
 
         ``key`` is one of the table's keys or any other column, and ``source``
@@ -126,16 +134,49 @@ class BucketedTable:
         return self._rewrite(load, lambda rows: rows.join(source.select(key), key, "left_semi"),
                              lambda rows: assign_by_key(rows, source, key, columns))
 
-    def delete_where(self, predicate: Column, load: str | None = None) -> bool:
+    def delete_where(self, predicate: Column, load: str | int | None = None) -> bool:
         """Remove the rows for which ``predicate`` is true; those for which it is NULL stay."""
         return self._rewrite(load, lambda rows: rows.where(predicate), lambda rows: delete_where(rows, predicate))
 
-    def delete_keys(self, source: DataFrame, key: str, load: str | None = None) -> bool:
+    def delete_keys(self, source: DataFrame, key: str, load: str | int | None = None) -> bool:
         """Remove the rows whose ``key`` is in ``source``."""
         keys = source.select(key)
         return self._rewrite(load, lambda rows: rows.join(keys, key, "left_semi"),
                              lambda rows: rows.join(keys, key, "left_anti"))
 
+    def fold(self, partial: DataFrame, by: Sequence[str], measures: Sequence[Column],
+             load: str | int | None = None) -> bool:
+        """Merge partial aggregates into the stored ones: rows equal in ``by`` are combined with ``measures``."""
+        return self._rewrite(load, lambda rows: partial,
+                             lambda rows: rows.unionByName(partial).groupBy(*by).agg(*measures))
+
+    def sharing_keys(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``rows``, read from the buckets that can hold them."""
+        buckets = {str(row[0]) for row in rows.select(self._bucket()).distinct().collect()}
+        held = self._manifest()["folders"]
+        return self._with_keys_of(self._read(f for b in buckets for f in held.get(b, [])), rows, "left_semi")
+
+    def _with_keys_of(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        names = [f"__key_{i}" for i in range(len(self.keys))]
+        keys = rows.select(*[F.col(key).alias(name) for key, name in zip(self.keys, names)]).distinct()
+        same = reduce(and_, [stored[key].eqNullSafe(keys[name]) for key, name in zip(self.keys, names)])
+        return stored.join(keys, same, how)
+
+    def replace(self, rows: DataFrame, load: str | int | None = None) -> bool:
+        """Put ``rows`` in place of all stored rows with the same keys. ``rows`` is computed once."""
+        manifest = self._manifest()
+        if self._is_known(manifest, load):
+            return False
+        new, folders = self._write(rows), dict(manifest["folders"])
+        old = [folder for bucket in new for folder in folders.pop(bucket, [])]
+        if old:
+            added = self._read(folder for written in new.values() for folder in written)
+            folders |= self._write(self._with_keys_of(self._read(old), added, "left_anti"))
+        for bucket, written in new.items():
+            folders[bucket] = folders.get(bucket, []) + written
+        self._commit(manifest, folders, load)
+        return True
+
     # --- keeping house -----------------------------------------------------------
 
     def expire(self, keep: int = 2) -> list[int]:

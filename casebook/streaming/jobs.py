@@ -6,8 +6,8 @@ checkpoint folder, and writes results so that a stopped or failed job
 resumes without losing or double-counting rows:
 
 * plain appends use the file sink, whose commit log makes them exactly-once;
-* keyed results use ``foreachBatch`` with :mod:`casebook.streaming.state`,
-  which keys every write by the micro-batch id;
+* keyed results use ``foreachBatch`` with :mod:`casebook.sources.versions`,
+  where a batch writes only the buckets of the keys it touches, and once;
 * per-key running aggregates that Spark can keep itself (sums, maxima,
   minima) use Spark's state store in update mode, and ``foreachBatch`` only
   upserts the changed keys.
@@ -19,18 +19,22 @@ the same function again and it continues from its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casebook.functions.columns import recorded_late
 from casebook.functions.dates import parse_report_date
-from casebook.operators.merge import replace_keys
 from casebook.plans import housing as housing_plans
 from casebook.plans import loyalty, panel
 from casebook.sources.storage import job_folder
 from casebook.sources.tables import HOUSING, PURCHASES, read_table, stream_table
-from casebook.streaming.state import BatchAppendLog, VersionedTables, fold_batch
+from casebook.sources.versions import BucketedTable
+from casebook.streaming.state import BatchAppendLog
+
+KEPT_VERSIONS = 3
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -39,6 +43,25 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _table(spark: SparkSession, work: str, name: str, schema: T.StructType, keys: Sequence[str]) -> BucketedTable:
+    return BucketedTable(spark, f"{work}/{name}", schema, keys, buckets=16)
+
+
+def _renew(state: BucketedTable, result: BucketedTable, partial: DataFrame, by: Sequence[str],
+           measures: Sequence[Column], derive: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    """Fold a batch's partial aggregates into ``state``, and renew the ``result`` rows of the keys it touches.
+
+    Each table knows the batches it holds, so one that is replayed after a
+    failure goes on where it stopped.
+    """
+    partial = partial.persist()
+    state.fold(partial, by, measures, batch_id)
+    result.replace(derive(state.sharing_keys(partial)), batch_id)
+    partial.unpersist()
+    state.expire(KEPT_VERSIONS)
+    result.expire(KEPT_VERSIONS)
+
+
 def _schema(**fields) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields.items()])
 
@@ -79,26 +102,19 @@ def daily_revenue(spark: SparkSession, landing: str, menu: DataFrame, work: str,
     State is kept per (day, customer), which makes the distinct-customer
     count exact and mergeable; each batch rewrites the days it touched.
     """
-    tables = VersionedTables(spark, f"{work}/tables", {"day_customer": DAY_CUSTOMER, "daily": DAILY_REVENUE})
+    state = _table(spark, work, "day_customer", DAY_CUSTOMER, ["order_date"])
+    daily = _table(spark, work, "daily", DAILY_REVENUE, ["order_date"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if tables.has(batch_id):
-            return
         counted = batch.where(F.col("order_date").isNotNull()).join(
             menu.select("product_id", "price"), "product_id", "inner")
-        delta = counted.groupBy("order_date", "customer_id").agg(
-            F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue")).persist()
-        carried, refolded = fold_batch(
-            tables.read("day_customer", before=batch_id), delta, ["order_date"], ["order_date", "customer_id"],
-            [F.sum("units").alias("units"), F.sum("revenue").alias("revenue")])
-        refolded = refolded.persist()
-        daily = replace_keys(tables.read("daily", before=batch_id), _daily_from(refolded), ["order_date"])
-        tables.commit(batch_id, {"day_customer": carried.unionByName(refolded), "daily": daily})
-        refolded.unpersist()
-        delta.unpersist()
+        partial = counted.groupBy("order_date", "customer_id").agg(
+            F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"))
+        _renew(state, daily, partial, ["order_date", "customer_id"],
+               [F.sum("units").alias("units"), F.sum("revenue").alias("revenue")], _daily_from, batch_id)
 
     _run(stream_table(spark, landing, "purchases", files_per_batch).writeStream.foreachBatch(merge), f"{work}/checkpoint")
-    return tables.read("daily")
+    return daily.read()
 
 
 LATE_ROW = _schema(customer_id=T.StringType(), order_date=T.DateType(), product_id=T.LongType(),
@@ -144,31 +160,25 @@ HOURLY = _schema(window_start=T.TimestampType(), window_end=T.TimestampType(), a
 def hourly_arrivals(spark: SparkSession, landing: str, work: str, late_after_days: int = 2,
                     files_per_batch: int | None = None) -> DataFrame:
     """Arrivals, late arrivals and distinct customers per UTC hour of landing time."""
-    tables = VersionedTables(spark, f"{work}/tables", {"hour_customer": HOUR_CUSTOMER, "hourly": HOURLY})
+    state = _table(spark, work, "hour_customer", HOUR_CUSTOMER, ["window_start"])
+    hourly = _table(spark, work, "hourly", HOURLY, ["window_start"])
+
+    def per_hour(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "window_end").agg(
+            F.sum("arrivals").alias("arrivals"), F.sum("late_arrivals").alias("late_arrivals"),
+            F.count("customer_id").alias("customers"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if tables.has(batch_id):
-            return
         late = F.coalesce(recorded_late("recorded_at", "order_date", late_after_days), F.lit(False))
         hours = batch.select(F.window("recorded_at", "1 hour").alias("w"), "customer_id", late.alias("late"))
-        delta = hours.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                              "customer_id").agg(
-            F.count(F.lit(1)).alias("arrivals"), F.count(F.when(F.col("late"), True)).alias("late_arrivals")).persist()
-        carried, refolded = fold_batch(
-            tables.read("hour_customer", before=batch_id), delta, ["window_start"],
-            ["window_start", "window_end", "customer_id"],
-            [F.sum("arrivals").alias("arrivals"), F.sum("late_arrivals").alias("late_arrivals")])
-        refolded = refolded.persist()
-        changed = refolded.groupBy("window_start", "window_end").agg(
-            F.sum("arrivals").alias("arrivals"), F.sum("late_arrivals").alias("late_arrivals"),
-            F.count("customer_id").alias("customers"))
-        hourly = replace_keys(tables.read("hourly", before=batch_id), changed, ["window_start"])
-        tables.commit(batch_id, {"hour_customer": carried.unionByName(refolded), "hourly": hourly})
-        refolded.unpersist()
-        delta.unpersist()
+        partial = hours.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                "customer_id").agg(
+            F.count(F.lit(1)).alias("arrivals"), F.count(F.when(F.col("late"), True)).alias("late_arrivals"))
+        _renew(state, hourly, partial, ["window_start", "window_end", "customer_id"],
+               [F.sum("arrivals").alias("arrivals"), F.sum("late_arrivals").alias("late_arrivals")], per_hour, batch_id)
 
     _run(stream_table(spark, landing, "purchases", files_per_batch).writeStream.foreachBatch(merge), f"{work}/checkpoint")
-    return tables.read("hourly")
+    return hourly.read()
 
 
 CUSTOMER_POINTS = _schema(customer_id=T.StringType(), lifetime_points_earned=T.LongType(),
@@ -182,7 +192,7 @@ def customer_points(spark: SparkSession, landing: str, menu: DataFrame, work: st
     Spark's state store holds the running sum and latest landing time per
     customer (update mode); each batch upserts only the changed customers.
     """
-    tables = VersionedTables(spark, f"{work}/tables", {"points": CUSTOMER_POINTS})
+    points = _table(spark, work, "points", CUSTOMER_POINTS, ["customer_id"])
     rows = stream_table(spark, landing, "purchases", files_per_batch).where(F.col("customer_id").isNotNull())
     counted = rows.join(menu.select("product_id", "product_name", "price"), "product_id", "inner")
     running = counted.groupBy("customer_id").agg(
@@ -190,13 +200,11 @@ def customer_points(spark: SparkSession, landing: str, menu: DataFrame, work: st
         F.max("recorded_at").alias("last_recorded"))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        if tables.has(batch_id):
-            return
-        merged = replace_keys(tables.read("points", before=batch_id), changed, ["customer_id"])
-        tables.commit(batch_id, {"points": merged})
+        points.replace(changed, batch_id)
+        points.expire(KEPT_VERSIONS)
 
     _run(running.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint")
-    return tables.read("points")
+    return points.read()
 
 
 DAY_FACTS = _schema(customer_id=T.StringType(), order_date=T.DateType(), spent=T.LongType(),
@@ -215,25 +223,17 @@ def merge_customer_profiles(spark: SparkSession, landing: str, menu: DataFrame,
     profile row recomputed, and the rest of the table is carried over. The
     committed versions record which batches are merged.
     """
-    tables = VersionedTables(spark, f"{work}/tables", {"day_facts": DAY_FACTS, "profile": PROFILE})
+    state = _table(spark, work, "day_facts", DAY_FACTS, ["customer_id"])
+    profile = _table(spark, work, "profile", PROFILE, ["customer_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if tables.has(batch_id):
-            return
-        delta = loyalty.customer_day_facts(batch, menu).persist()
-        carried, refolded = fold_batch(
-            tables.read("day_facts", before=batch_id), delta, ["customer_id"], ["customer_id", "order_date"],
-            [F.sum("spent").alias("spent"), F.sum("points").alias("points")])
-        refolded = refolded.persist()
-        changed = loyalty.profile_from_day_facts(refolded, members)
-        profile = replace_keys(tables.read("profile", before=batch_id), changed, ["customer_id"])
-        tables.commit(batch_id, {"day_facts": carried.unionByName(refolded), "profile": profile})
-        refolded.unpersist()
-        delta.unpersist()
+        _renew(state, profile, loyalty.customer_day_facts(batch, menu), ["customer_id", "order_date"],
+               [F.sum("spent").alias("spent"), F.sum("points").alias("points")],
+               lambda facts: loyalty.profile_from_day_facts(facts, members), batch_id)
 
     source = stream_table(spark, landing, "purchases", files_per_batch)
     _run(source.writeStream.foreachBatch(merge), f"{work}/checkpoint")
-    return tables.read("profile")
+    return profile.read()
 
 
 # --- panel ------------------------------------------------------------------
@@ -250,27 +250,21 @@ def global_daily(spark: SparkSession, landing: str, work: str, files_per_batch:
     State is the per-(location, day) maximum, which repeated or reordered
     rows cannot change; each batch recomputes the days it touched.
     """
-    tables = VersionedTables(spark, f"{work}/tables", {"location_day": LOCATION_DAY, "daily": GLOBAL_DAILY})
+    state = _table(spark, work, "location_day", LOCATION_DAY, ["date"])
+    daily = _table(spark, work, "daily", GLOBAL_DAILY, ["date"])
+    greatest = [F.max("new_cases").alias("new_cases"), F.max("new_deaths").alias("new_deaths")]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if tables.has(batch_id):
-            return
-        delta = (batch.where(F.col("continent").isNotNull()).groupBy("location", "date")
-                 .agg(F.max("new_cases").alias("new_cases"), F.max("new_deaths").alias("new_deaths")).persist())
-        carried, refolded = fold_batch(
-            tables.read("location_day", before=batch_id), delta, ["date"], ["location", "date"],
-            [F.max("new_cases").alias("new_cases"), F.max("new_deaths").alias("new_deaths")])
-        refolded = refolded.persist()
-        changed = refolded.groupBy("date").agg(
+    def per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("date").agg(
             F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"),
             F.count(F.lit(1)).alias("countries_reporting"))
-        daily = replace_keys(tables.read("daily", before=batch_id), changed, ["date"])
-        tables.commit(batch_id, {"location_day": carried.unionByName(refolded), "daily": daily})
-        refolded.unpersist()
-        delta.unpersist()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        partial = batch.where(F.col("continent").isNotNull()).groupBy("location", "date").agg(*greatest)
+        _renew(state, daily, partial, ["location", "date"], greatest, per_day, batch_id)
 
     _run(stream_table(spark, landing, "covid_deaths", files_per_batch).writeStream.foreachBatch(merge), f"{work}/checkpoint")
-    return tables.read("daily")
+    return daily.read()
 
 
 PAIR = _schema(continent=T.StringType(), location=T.StringType(), date=T.DateType(),
@@ -291,31 +285,29 @@ def vaccination_rolling(spark: SparkSession, landing: str, deaths: DataFrame, wo
     the locations it touched (a late row changes later days' totals too).
     Rows whose date does not read are quarantined.
     """
-    tables = VersionedTables(spark, f"{work}/tables",
-                             {"pairs": PAIR, "rolling": ROLLING, "quarantine": UNREADABLE})
+    pairs = _table(spark, work, "pairs", PAIR, ["location"])
+    rolling = _table(spark, work, "rolling", ROLLING, ["location"])
+    quarantine = BatchAppendLog(spark, f"{work}/quarantine", {"unreadable": UNREADABLE})
     country_days = deaths.where(F.col("continent").isNotNull()).select(
         "continent", "location", "date", "population")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if tables.has(batch_id):
-            return
         parsed = batch.withColumn("__date", parse_report_date("date"))
         unreadable = parsed.where(F.col("__date").isNull()).select(
             "location", F.col("date").alias("raw_date"), "total_vaccinations", "new_vaccinations")
         readable = parsed.where(F.col("__date").isNotNull()).select(
             "location", F.col("__date").alias("date"), "new_vaccinations")
-        delta = country_days.join(readable, ["location", "date"], "inner").select(*PAIR.fieldNames())
-        pairs = tables.read("pairs", before=batch_id).unionByName(delta).persist()
-        touched = delta.select("location").distinct()
-        recomputed = panel.with_running_vaccinations(pairs.join(touched, "location", "left_semi"))
-        previous = tables.read("rolling", before=batch_id)
-        rolling = previous.join(touched, "location", "left_anti").unionByName(recomputed)
-        quarantine = tables.read("quarantine", before=batch_id).unionByName(unreadable)
-        tables.commit(batch_id, {"pairs": pairs, "rolling": rolling, "quarantine": quarantine})
-        pairs.unpersist()
+        new = country_days.join(readable, ["location", "date"], "inner").select(*PAIR.fieldNames()).persist()
+        pairs.append(new, batch_id)
+        rolling.replace(panel.with_running_vaccinations(pairs.sharing_keys(new)), batch_id)
+        new.unpersist()
+        if not quarantine.has(batch_id):
+            quarantine.commit(batch_id, {"unreadable": unreadable})
+        pairs.expire(KEPT_VERSIONS)
+        rolling.expire(KEPT_VERSIONS)
 
     _run(stream_table(spark, landing, "vaccinations", files_per_batch).writeStream.foreachBatch(merge), f"{work}/checkpoint")
-    return tables.read("rolling")
+    return rolling.read()
 
 
 # --- housing ----------------------------------------------------------------
@@ -327,21 +319,19 @@ def dedup_sales(spark: SparkSession, landing: str, work: str, files_per_batch: i
     (NULL keys equal); each batch upserts the changed groups. Arrival order
     and batch sizes do not change the result.
     """
-    tables = VersionedTables(spark, f"{work}/tables", {"sales": HOUSING})
     key = housing_plans.REPEAT_KEY
+    sales = _table(spark, work, "sales", HOUSING, key)
     others = [c for c in HOUSING.fieldNames() if c not in key and c != "unique_id"]
     rows = stream_table(spark, landing, "housing", files_per_batch)
     best = rows.groupBy(*key).agg(F.min(F.struct("unique_id", *others)).alias("__row"))
     current = best.select(*[F.col(c) if c in key else F.col(f"__row.{c}") for c in HOUSING.fieldNames()])
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        if tables.has(batch_id):
-            return
-        merged = replace_keys(tables.read("sales", before=batch_id), changed, key)
-        tables.commit(batch_id, {"sales": merged})
+        sales.replace(changed, batch_id)
+        sales.expire(KEPT_VERSIONS)
 
     _run(current.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint")
-    return tables.read("sales")
+    return sales.read()
 
 
 # --- runners over a folder of tables ----------------------------------------

@@ -1,28 +1,15 @@
-"""Exactly-once outputs for ``foreachBatch`` streaming jobs.
+"""Exactly-once appends for ``foreachBatch`` streaming jobs.
 
 Structured Streaming replays a micro-batch with the same data and the same
-batch id after a failure. The helpers here key every write by that id, so a
-replay either finds its output already committed (and does nothing) or
-rewrites the same folder:
-
-* :class:`VersionedTables` keeps keyed result tables. Batch ``n`` reads the
-  newest version committed before ``n``, merges the batch into it, and
-  writes version ``n``; readers see the newest committed version. The set of
-  committed versions is the record of merged batches.
-* :class:`BatchAppendLog` keeps append-only outputs: batch ``n`` writes its
-  rows under its own committed folder; readers union the committed folders.
-
-Without a table format that supports in-place MERGE, a new version rewrites
-the keyed tables; with one, :meth:`VersionedTables.commit` becomes a MERGE
-and nothing else changes.
+batch id after a failure. Batch ``n`` writes its rows under its own committed
+folder, so a replay either finds them there or writes the same folder again;
+readers union the committed folders. Keyed results are kept in
+:mod:`casebook.sources.versions`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from casebook.sources.storage import COMMIT_MARKER, list_children, path_exists, write_marker
 
@@ -39,40 +26,6 @@ def _committed(spark: SparkSession, base: str) -> list[int]:
     return sorted(ids)
 
 
-def _newest(spark: SparkSession, base: str, before: int | None = None) -> int | None:
-    """The newest committed batch, or the newest before ``before``; older ones are not looked at."""
-    ids = sorted((int(name.split("=", 1)[1]) for name in list_children(spark, base) if name.startswith("batch=")),
-                 reverse=True)
-    return next((b for b in ids if (before is None or b < before)
-                 and path_exists(spark, f"{_batch_folder(base, b)}/{COMMIT_MARKER}")), None)
-
-
-class VersionedTables:
-    """Keyed tables written as one committed version per micro-batch."""
-
-    def __init__(self, spark: SparkSession, base: str, schemas: dict):
-        self.spark, self.base, self.schemas = spark, base.rstrip("/"), schemas
-
-    def committed(self) -> list[int]:
-        return _committed(self.spark, self.base)
-
-    def has(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{_batch_folder(self.base, batch_id)}/{COMMIT_MARKER}")
-
-    def read(self, name: str, before: int | None = None) -> DataFrame:
-        """Table ``name`` of the newest version committed before ``before`` (or at all)."""
-        version = _newest(self.spark, self.base, before)
-        if version is None:
-            return self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(f"{_batch_folder(self.base, version)}/{name}")
-
-    def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
-        folder = _batch_folder(self.base, batch_id)
-        for name, frame in tables.items():
-            frame.write.mode("overwrite").parquet(f"{folder}/{name}")
-        write_marker(self.spark, f"{folder}/{COMMIT_MARKER}")
-
-
 class BatchAppendLog:
     """Append-only outputs, one committed folder per micro-batch."""
 
@@ -93,30 +46,3 @@ class BatchAppendLog:
         if not paths:
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)
-
-
-def fold_batch(previous: DataFrame, delta: DataFrame, parts: Sequence[str], keys: Sequence[str],
-               measures: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
-    """Fold a batch's partial aggregates into the stored ones, slice by slice.
-
-    ``previous`` and ``delta`` hold rows keyed by ``keys`` with mergeable
-    measures (sums, maxima); ``measures`` merge them again. ``parts`` is the
-    slice of the key a batch touches (a day, an hour, a customer). ``delta`` is
-    read twice, so callers persist it. Only stored
-    rows of touched slices are re-aggregated with the batch; the rest are
-    carried over by an anti join, map-side while the planner finds the touched
-    slices small enough to broadcast. Slices compare NULL-safely.
-
-    Returns ``(carried, refolded)``; the new state is their union and the
-    refolded rows are exactly the state of the touched slices.
-    """
-    parts = list(parts)
-    touched = delta.select(*[F.col(p).alias(f"__part_{i}") for i, p in enumerate(parts)]).distinct()
-    cond = None
-    for i, p in enumerate(parts):
-        term = previous[p].eqNullSafe(touched[f"__part_{i}"])
-        cond = term if cond is None else cond & term
-    carried = previous.join(touched, cond, "left_anti")
-    refolded = (previous.join(touched, cond, "left_semi").unionByName(delta)
-                .groupBy(*keys).agg(*measures))
-    return carried, refolded

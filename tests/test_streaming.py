@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from casebook.plans import loyalty, panel
 from casebook.sources.tables import read_table
+from casebook.sources.versions import BucketedTable
 from casebook.streaming import jobs
 from compare import assert_same_rows, duck_rows, rows_of
 from conftest import data_root
@@ -131,14 +132,19 @@ def test_housing_dedup_any_order_and_batch_size(spark, scratch, odd_dir, seed, p
     assert_same_rows(rows_of(got), duck_rows(odd_dir, jobs.HOUSING_DEDUP_SQL))
 
 
-def test_fold_batch_refolds_only_touched_slices(spark):
-    from casebook.streaming.state import fold_batch
-
+def test_a_batch_is_folded_into_the_slices_it_touches(spark, scratch):
     schema = "day string, customer string, units long"
     previous = spark.createDataFrame(
         [("d1", "a", 1), ("d1", "b", 2), ("d2", "a", 5), (None, "a", 7), ("d3", None, 1)], schema)
     delta = spark.createDataFrame([("d1", "a", 10), (None, "a", 1), ("d4", "c", 3), ("d3", None, 2)], schema)
-    carried, refolded = fold_batch(previous, delta, ["day"], ["day", "customer"], [F.sum("units").alias("units")])
-    assert sorted(map(tuple, carried.collect()), key=repr) == [("d2", "a", 5)]
-    assert sorted(map(tuple, refolded.collect()), key=repr) == sorted(
-        [("d1", "a", 11), ("d1", "b", 2), (None, "a", 8), ("d4", "c", 3), ("d3", None, 3)], key=repr)
+    table = BucketedTable(spark, f"{scratch}/units", previous.schema, ["day"], buckets=64)
+    table.append(previous, 0)
+    before, units = table.folders(), [F.sum("units").alias("units")]
+    assert table.fold(delta, ["day", "customer"], units, 1) and not table.fold(delta, ["day", "customer"], units, 1)
+    refolded = [("d1", "a", 11), ("d1", "b", 2), (None, "a", 8), ("d4", "c", 3), ("d3", None, 3)]
+    assert sorted(map(tuple, table.sharing_keys(delta).collect()), key=repr) == sorted(refolded, key=repr)
+    assert sorted(map(tuple, table.read().collect()), key=repr) == sorted([*refolded, ("d2", "a", 5)], key=repr)
+    assert len(before & table.folders()) == 1  # that of d2
+    assert table.replace(delta.where("day is null or day = 'd1'"), 2)
+    assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(
+        [("d1", "a", 10), (None, "a", 1), ("d2", "a", 5), ("d4", "c", 3), ("d3", None, 3)], key=repr)
