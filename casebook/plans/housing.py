@@ -24,9 +24,13 @@ numbered by many tasks.
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -364,6 +368,51 @@ SELECT *, sale_price - prev_price AS price_change, CAST(sale_date - prev_sale_da
 """
 
 
+def fit_price_levels(changes: Sequence[tuple[dt.date, dt.date, int, float]]) -> dict[dt.date, float | None]:
+    """Log price level of each quarter by least squares, 0 for the earliest, from ``(earlier, later, pairs, log change)``.
+
+    The log change is summed over the pairs. A quarter that no chain of pairs
+    links to the earliest has no level.
+    """
+    quarters = sorted({quarter for row in changes for quarter in row[:2]})
+    place = {quarter: i for i, quarter in enumerate(quarters)}
+    # Setting the derivative to zero gives one equation for each quarter.
+    weights, sums = np.zeros((len(quarters), len(quarters))), np.zeros(len(quarters))
+    for earlier, later, pairs, change in changes:
+        a, b = place[earlier], place[later]
+        weights[[a, b], [b, a]] -= pairs
+        weights[[a, b], [a, b]] += pairs
+        sums[b] += change
+        sums[a] -= change
+    linked, reached = {0} if quarters else set(), -1
+    while reached != len(linked):
+        reached = len(linked)
+        linked |= {int(i) for i in np.flatnonzero(weights[sorted(linked)].any(axis=0))}
+    free = sorted(linked - {0})
+    levels = np.linalg.solve(weights[np.ix_(free, free)], sums[free]) if free else []
+    return dict.fromkeys(quarters) | {quarters[0]: 0.0 for _ in quarters[:1]} | {
+        quarters[i]: float(level) for i, level in zip(free, levels)}
+
+
+def repeat_sale_index(clean: DataFrame) -> DataFrame:
+    """Quarterly price index, 100 for the first quarter, from parcels that were sold more than once.
+
+    Only price changes of the same parcel count, so a changing mix of homes
+    does not move the index. Spark sums the changes per pair of quarters; their
+    number is bounded by the calendar, and so is the system that is solved.
+    """
+    changes = parcel_price_change(clean).where("sale_price > 0 and prev_price > 0").select(
+        F.date_trunc("quarter", "prev_sale_date").cast("date").alias("earlier"),
+        F.date_trunc("quarter", "sale_date").cast("date").alias("later"),
+        (F.log("sale_price") - F.log("prev_price")).alias("change"))
+    summed = [tuple(row) for row in changes.where("earlier <> later").groupBy("earlier", "later")
+              .agg(F.count(F.lit(1)), F.sum("change")).orderBy("earlier", "later").collect()]
+    levels = fit_price_levels(summed)
+    rows = [(quarter, sum(row[2] for row in summed if quarter in row[:2]),
+             None if level is None else 100 * math.exp(level)) for quarter, level in levels.items()]
+    return clean.sparkSession.createDataFrame(rows, "quarter date, pairs long, price_index double")
+
+
 def owner_state_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy("owner_split_state", "owner_split_city").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("sale_price").alias("total_price"))
@@ -599,6 +648,10 @@ def run_parcel_price_change(spark, folder):
     return parcel_price_change(clean_sales(_housing(spark, folder)))
 
 
+def run_repeat_sale_index(spark, folder):
+    return repeat_sale_index(clean_sales(_housing(spark, folder)))
+
+
 def run_owner_state_counts(spark, folder):
     return owner_state_counts(clean_sales(_housing(spark, folder)))
 

@@ -531,6 +531,46 @@ SELECT *, SUM(month_spent) OVER (PARTITION BY customer_id ORDER BY month) AS run
 """
 
 
+def spend_around_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame, weeks: int = 12) -> DataFrame:
+    """Members' purchases and spend in each of the ``weeks`` weeks before and after joining.
+
+    Week 0 is the join day and the six days after it. A member counts in a week
+    if the purchases cover all its days, whether or not they bought anything.
+    """
+    first, last = purchases.agg(F.min("order_date"), F.max("order_date")).first()
+    start = F.date_add("join_date", F.col("week") * 7)
+    covered = (start >= F.lit(first).cast("date")) & (F.date_add(start, 6) <= F.lit(last).cast("date"))
+    # Members who joined on one day are observed in the same weeks.
+    observed = (members.where(F.col("join_date").isNotNull()).groupBy("join_date").agg(F.count(F.lit(1)).alias("n"))
+                .select("join_date", "n", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))).alias("week"))
+                .where(covered).groupBy("week").agg(F.sum("n").alias("members")))
+    week = F.floor(F.datediff("order_date", "join_date") / 7).cast("int")
+    bought = (_member_purchases(purchases, menu, members).withColumn("week", week)
+              .where(F.col("week").between(-weeks, weeks) & covered)
+              .groupBy("week", "customer_id").agg(F.sum("n").alias("n"), F.sum(F.col("price") * F.col("n")).alias("spent"))
+              .groupBy("week").agg(F.count(F.lit(1)).alias("buyers"), F.sum("n").alias("purchases"),
+                                   F.sum("spent").alias("spent")))
+    return (observed.join(bought, "week", "left").na.fill(0, ["buyers", "purchases", "spent"])
+            .select("week", "members", "buyers", "purchases", "spent",
+                    (F.col("spent") / F.col("members")).alias("spent_per_member")))
+
+
+SPEND_AROUND_JOINING_SQL = """
+WITH s AS (SELECT MIN(order_date) AS first, MAX(order_date) AS last FROM purchases),
+o AS (SELECT CAST(w.week AS INTEGER) AS week, b.customer_id, CAST(b.join_date + 7 * CAST(w.week AS INTEGER) AS DATE) AS start
+      FROM members b, range(-12, 13) w(week) WHERE b.join_date IS NOT NULL),
+c AS (SELECT o.* FROM o, s WHERE o.start >= s.first AND o.start + 6 <= s.last),
+p AS (SELECT c.week, p.customer_id, m.price FROM c JOIN purchases p
+      ON p.customer_id = c.customer_id AND p.order_date BETWEEN c.start AND c.start + 6
+      JOIN menu m ON m.product_id = p.product_id),
+t AS (SELECT week, COUNT(DISTINCT customer_id) AS buyers, COUNT(*) AS purchases, SUM(price) AS spent FROM p GROUP BY 1)
+SELECT c.week, COUNT(*) AS members, COALESCE(ANY_VALUE(t.buyers), 0) AS buyers,
+       COALESCE(ANY_VALUE(t.purchases), 0) AS purchases, COALESCE(ANY_VALUE(t.spent), 0) AS spent,
+       COALESCE(ANY_VALUE(t.spent), 0) / CAST(COUNT(*) AS DOUBLE) AS spent_per_member
+FROM c LEFT JOIN t ON t.week = c.week GROUP BY c.week
+"""
+
+
 def cohort_activity(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Active members per join-month cohort and months since joining."""
     cohorts = (members.where(F.col("join_date").isNotNull())
@@ -867,3 +907,7 @@ def run_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_points_balance(spark: SparkSession, folder: str) -> DataFrame:
     return points_balance(*_tables(spark, folder, "purchases", "menu", "members"))
+
+
+def run_spend_around_joining(spark: SparkSession, folder: str) -> DataFrame:
+    return spend_around_joining(*_tables(spark, folder, "purchases", "menu", "members"))

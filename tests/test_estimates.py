@@ -8,6 +8,7 @@ names are invented.
 import datetime as dt
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +149,25 @@ def test_published_answers_read_back_equal_and_rerun_replaces(spark, odd, scratc
     for name in answers:
         stored = spark.read.parquet(f"{run}/{name}").select(*answers[name].columns)
         assert sorted(map(tuple, stored.collect()), key=repr) == expected[name]
+
+
+def test_price_index_is_the_least_squares_fit_over_all_pairs(spark, sf001):
+    clean = housing.clean_sales(read_table(spark, sf001, "housing")).persist()
+    found = {r["quarter"]: (r["pairs"], r["price_index"]) for r in housing.repeat_sale_index(clean).collect()}
+    quarter = lambda day: day.replace(month=(day.month - 1) // 3 * 3 + 1, day=1)
+    pairs = [(quarter(r["prev_sale_date"]), quarter(r["sale_date"]), np.log(r["sale_price"] / r["prev_price"]))
+             for r in housing.parcel_price_change(clean).where("sale_price > 0 and prev_price > 0").collect()]
+    pairs = [p for p in pairs if p[0] != p[1]]
+    quarters = sorted({q for p in pairs for q in p[:2]})
+    design = np.array([[(q == p[1]) - (q == p[0]) for q in quarters[1:]] for p in pairs], dtype=float)
+    levels = np.linalg.lstsq(design, np.array([p[2] for p in pairs]), rcond=None)[0]
+    assert list(found) == quarters and found[quarters[0]][1] == 100
+    assert [found[q][1] for q in quarters[1:]] == pytest.approx(list(100 * np.exp(levels)))
+    assert [found[q][0] for q in quarters] == [sum(q in p[:2] for p in pairs) for q in quarters]
+
+
+def test_quarters_without_a_link_to_the_first_have_no_level():
+    days = [dt.date(2020, month, 1) for month in (1, 4, 7, 10)]
+    levels = housing.fit_price_levels([(days[0], days[1], 2, 0.5), (days[2], days[3], 1, 0.1)])
+    assert levels == {days[0]: 0.0, days[1]: pytest.approx(0.25), days[2]: None, days[3]: None}
+    assert housing.fit_price_levels([]) == {}
