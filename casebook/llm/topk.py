@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from casebook.llm.storage import stored
 
 BLOCK = "block long, n int, ids binary, rows binary, weights binary"
+QUERIES = "n int, ids binary, blocks binary, rows binary, weights binary"
 
 
 def accumulate(queries: np.ndarray, postings: np.ndarray) -> np.ndarray:
@@ -72,6 +73,47 @@ def unpack(n: int, ids: bytes, rows: bytes, weights: bytes) -> tuple[np.ndarray,
             np.frombuffer(weights, dtype=np.int64).reshape(-1, n))
 
 
+def query_blocks(blocks: DataFrame, query_every: int, block_rows: int) -> DataFrame:
+    """The vectors whose id is divisible by ``query_every``, in full blocks of about ``block_rows``.
+
+    Each keeps the block and row it has among the candidates. The number of
+    blocks follows the number of queries, not the number of candidate blocks.
+    """
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block, n, *packed in batch.itertuples(index=False):
+                ids, rows, weights = unpack(n, *packed)
+                chosen = np.flatnonzero(ids % query_every == 0)
+                if len(chosen):
+                    yield pd.DataFrame({"n": [len(chosen)], "ids": [ids[chosen].tobytes()],
+                                        "blocks": [np.full(len(chosen), block, dtype=np.int64).tobytes()],
+                                        "rows": [rows[chosen].tobytes()],
+                                        "weights": [np.ascontiguousarray(weights[:, chosen]).tobytes()]})
+
+    def join(pieces: list[tuple]) -> pd.DataFrame:
+        count = sum(piece[0] for piece in pieces)
+        weights = np.hstack([np.frombuffer(piece[4], dtype=np.int64).reshape(-1, piece[0]) for piece in pieces])
+        return pd.DataFrame({"n": [count], **{name: [b"".join(piece[i] for piece in pieces)]
+                                              for i, name in enumerate(("ids", "blocks", "rows"), 1)},
+                             "weights": [weights.tobytes()]})
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: dict[int, list[tuple]] = {}
+        for batch in batches:
+            for piece in batch.itertuples(index=False, name=None):
+                terms = len(piece[4]) // piece[0]
+                pieces = waiting.setdefault(terms, [])
+                pieces.append(piece)
+                if sum(p[0] for p in pieces) >= block_rows:
+                    yield join(waiting.pop(terms))
+        for pieces in waiting.values():
+            yield join(pieces)
+
+    picked = stored(blocks.mapInPandas(pick, QUERIES), "query-pieces")
+    count = picked.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return stored(picked.repartition(max(1, -(-count // block_rows))).mapInPandas(merge, QUERIES), "queries")
+
+
 def top_matches(vectors: DataFrame, k: int = 5, query_every: int = 50, scale: float = 256.0, block_rows: int = 4096,
                 id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` best candidates of every query, by integer inner product.
@@ -85,17 +127,7 @@ def top_matches(vectors: DataFrame, k: int = 5, query_every: int = 50, scale: fl
     """
     blocks = stored(weight_blocks(vectors, scale, block_rows, id_column, vector_column), "postings")
 
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block, n, *packed in batch.itertuples(index=False):
-                ids, rows, weights = unpack(n, *packed)
-                chosen = np.flatnonzero(ids % query_every == 0)
-                if len(chosen):
-                    yield pd.DataFrame({"block": [block], "n": [len(chosen)], "ids": [ids[chosen].tobytes()],
-                                        "rows": [rows[chosen].tobytes()],
-                                        "weights": [np.ascontiguousarray(weights[:, chosen]).tobytes()]})
-
-    queries = stored(blocks.mapInPandas(pick, BLOCK), "queries")
+    queries = query_blocks(blocks, query_every, block_rows)
     terms = F.length("weights") / F.col("n")
     # A stated set of queries against all rows: blocks of queries meet blocks of candidates of the same length.
     left = queries.select(F.struct("*").alias("q"), terms.alias("terms"))
@@ -105,17 +137,19 @@ def top_matches(vectors: DataFrame, k: int = 5, query_every: int = 50, scale: fl
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for block, n, ids, rows, weights, c_block, c_n, c_ids, c_rows, c_weights in batch.itertuples(index=False):
+            for n, ids, own_blocks, rows, weights, c_block, c_n, c_ids, c_rows, c_weights in batch.itertuples(index=False):
                 query_ids, query_rows, wanted = unpack(n, ids, rows, weights)
+                query_block = np.frombuffer(own_blocks, dtype=np.int64)
                 candidate_ids, _, postings = unpack(c_n, c_ids, c_rows, c_weights)
                 found = []
                 for start in range(0, n, 256):
                     scores = accumulate(wanted[:, start:start + 256].T, postings)
                     for i, row in enumerate(scores, start):
-                        best = select_best(row, k + (block == c_block))
-                        if block == c_block:
+                        here = query_block[i] == c_block
+                        best = select_best(row, k + here)
+                        if here:
                             best = best[best != query_rows[i]]
-                        found += [(block, query_rows[i], query_ids[i], candidate_ids[j], row[j]) for j in best]
+                        found += [(query_block[i], query_rows[i], query_ids[i], candidate_ids[j], row[j]) for j in best]
                 yield pd.DataFrame(found, columns=["block", "row", "query_id", "vec_id", "score"])
 
     best = met.mapInPandas(search, "block long, row long, query_id long, vec_id long, score long")
