@@ -4,7 +4,8 @@ Pages that a rule decides are labelled outcomes. A host's share of blocked
 pages is shrunk towards that of its registered domain, the domain's towards
 its suffix, and the suffix's towards all pages, each through a beta-binomial
 prior. A page without a rule is blocked if its host's share is high even at
-the lower bound of the posterior.
+the lower bound of the posterior. How much each prior weighs is estimated from
+the outcomes: little where the hosts of a domain differ, much where they agree.
 """
 
 from __future__ import annotations
@@ -12,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casebook.llm.storage import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ALLOW, BLOCK = "allow", "block"
 
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/")]
-# Public suffixes of two labels under which domains are registered.
-LONG_SUFFIXES = ["ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx",
-                 "com.tr", "gov.uk", "net.au", "org.au", "org.uk"]
+# Second-level labels under which the registries of country domains register names, as in co.uk or com.au.
+REGISTRY_LABELS = "ac co com edu go gob gouv gov gv ltd mil ne net nom or org plc sch".split()
 
 
 def url_host(url: Column) -> Column:
@@ -41,45 +43,85 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
 
 
-def registered_domain(host: Column, long_suffixes: list[str]) -> Column:
-    """The last two labels of a host, or three under a suffix of two labels."""
+def registered_domain(host: Column) -> Column:
+    """The last two labels of a host, or three where a country's registry registers names one level lower."""
     labels = F.split(host, r"\.")
-    two = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), ".")
-    three = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 2, F.lit(1)), 3), ".")
-    return F.when(two.isin(long_suffixes), three).otherwise(two)
+    lower = F.rlike(host, F.lit(rf"\.({'|'.join(REGISTRY_LABELS)})\.[a-z]{{2}}$"))
+    length = F.least(F.size(labels), F.when(lower, 3).otherwise(2))
+    return F.array_join(F.slice(labels, F.size(labels) - length + 1, length), ".")
+
 
+def prior_strength(level: DataFrame, default: float = 20.0, least: float = 0.5, most: float = 1000.0) -> float:
+    """The weight, in pages, of the priors of one level, from how far its outcomes scatter around them.
+
+    ``level`` has ``blocked``, ``seen`` and ``prior``. The scatter beyond that
+    of independent pages gives the correlation of pages with the same key, and
+    a beta-binomial prior of strength s stands for a correlation of 1 / (1 + s).
+    Where no key has two outcomes, nothing can be estimated: ``default``.
+    """
+    expected = F.col("seen") * F.col("prior") * (1 - F.col("prior"))
+    scatter = F.pow(F.col("blocked") - F.col("seen") * F.col("prior"), F.lit(2)) / expected
+    row = level.where("seen > 0").agg(F.sum(scatter - 1).alias("excess"), F.sum(F.col("seen") - 1).alias("pairs")).first()
+    if not row["pairs"]:
+        return default
+    correlation = row["excess"] / row["pairs"]
+    return most if correlation * (1 + most) <= 1 else max(least, 1 / correlation - 1)
 
-def shrink(level: DataFrame, above: DataFrame, key: str, parent: str, strength: float) -> DataFrame:
+
+def shrink(level: DataFrame, above: DataFrame, parent: str) -> DataFrame:
     """Add ``alpha`` and ``beta``: a level's outcomes on top of a prior with its parent's mean."""
-    prior = above.select(F.col(parent), (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("prior"))
-    return level.join(prior, parent).select(
-        key, (F.col("blocked") + strength * F.col("prior")).alias("alpha"),
-        (F.col("seen") - F.col("blocked") + strength * (1 - F.col("prior"))).alias("beta"))
+    means = above.select(F.col(parent), (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("prior"))
+    with_prior = level.join(means, parent)
+    strength = prior_strength(with_prior)
+    return with_prior.withColumns({
+        "alpha": F.col("blocked") + strength * F.col("prior"),
+        "beta": F.col("seen") - F.col("blocked") + strength * (1 - F.col("prior"))}).drop("prior")
+
 
+def with_beta_quantile(df: DataFrame, name: str, probability: float, cells: int = 256) -> DataFrame:
+    """Add the quantile at ``probability`` of the beta distribution with parameters ``alpha`` and ``beta``.
 
-def host_reputation(outcomes: DataFrame, strength: float = 20.0, z: float = 1.64,
-                    long_suffixes: list[str] | None = None) -> DataFrame:
+    The density is summed over cells of equal width in log-odds, where it has
+    one peak and falls off exponentially on both sides whatever the parameters.
+    """
+    alpha, beta = F.col("alpha"), F.col("beta")
+    spread, peak = 8 * F.sqrt(1 / alpha + 1 / beta), F.log(alpha / beta)
+    low, high = peak - spread - 20 / alpha, peak + spread + 20 / beta
+
+    def log_density(u: Column) -> Column:
+        return alpha * u - (alpha + beta) * (F.greatest(u, F.lit(0.0)) + F.log1p(F.exp(-F.abs(u))))
+
+    masses = F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), lambda i: F.exp(
+        log_density(F.col("low_") + (i + 0.5) * F.col("width_")) - log_density(peak)))
+    zero = F.lit(0.0)
+    # Walk over the cells until the wanted mass is used up, the last of them in part.
+    start = F.struct((probability * F.aggregate("masses_", zero, lambda total, mass: total + mass)).alias("rest"), zero.alias("at"))
+    walked = F.aggregate("masses_", start, lambda s, mass: F.struct(
+        F.greatest(s["rest"] - mass, zero).alias("rest"),
+        (s["at"] + F.when(s["rest"] >= mass, F.signum(s["rest"])).otherwise(s["rest"] / mass)).alias("at")))
+    return (df.withColumns({"low_": low, "width_": (high - low) / cells}).withColumn("masses_", masses)
+            .withColumn(name, 1 / (1 + F.exp(-(F.col("low_") + walked["at"] * F.col("width_")))))
+            .drop("low_", "width_", "masses_"))
+
+
+def host_reputation(outcomes: DataFrame, probability: float = 0.05) -> DataFrame:
     """Posterior share of blocked pages per host: ``host``, ``share`` and its lower ``bound``.
 
     ``outcomes`` has ``host`` and ``blocked`` (true, false, or NULL where
-    unknown). ``strength`` is the weight of each prior in pages, ``z`` the
-    number of standard deviations between the mean and the bound.
+    unknown). The share lies below the bound with the given ``probability``.
     """
     blocked, seen = F.sum(F.col("blocked").cast("long")), F.count("blocked")
-    hosts = (outcomes.groupBy("host").agg(F.coalesce(blocked, F.lit(0)).alias("blocked"), seen.alias("seen"))
-             .withColumn("domain", registered_domain(F.col("host"), long_suffixes or LONG_SUFFIXES))
-             .withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.", "")).withColumn("all", F.lit(0)))
+    hosts = stored(outcomes.groupBy("host").agg(F.coalesce(blocked, F.lit(0)).alias("blocked"), seen.alias("seen"))
+                   .withColumn("domain", registered_domain(F.col("host")))
+                   .withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.", "")), "host-outcomes")
     sums = [F.sum("blocked").alias("blocked"), F.sum("seen").alias("seen")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums).withColumn("all", F.lit(0))
     everything = (suffixes.groupBy("all").agg(*sums)
                   .select("all", (F.col("blocked") + 1.0).alias("alpha"), (F.col("seen") - F.col("blocked") + 1.0).alias("beta")))
-    suffix_level = shrink(suffixes, everything, "suffix", "all", strength)
-    domain_level = shrink(domains, suffix_level, "domain", "suffix", strength)
-    host_level = shrink(hosts, domain_level, "host", "domain", strength)
-    total = F.col("alpha") + F.col("beta")
-    share = F.col("alpha") / total
-    return host_level.select("host", share.alias("share"), (share - z * F.sqrt(share * (1 - share) / (total + 1))).alias("bound"))
+    levels = shrink(hosts, shrink(domains, shrink(suffixes, everything, "all"), "suffix"), "domain")
+    share = F.col("alpha") / (F.col("alpha") + F.col("beta"))
+    return with_beta_quantile(levels, "bound", probability).select("host", share.alias("share"), "bound")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, max_blocked: float = 0.5) -> DataFrame:

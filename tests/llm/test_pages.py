@@ -1,6 +1,8 @@
 """Page text, URL verdicts and web archives on made-up pages."""
 
 import io
+from collections import defaultdict
+from math import comb
 
 import pytest
 
@@ -87,6 +89,51 @@ def test_url_rules_and_reputation(spark):
     assert url_filter.judge_urls(pages(spark, rows).limit(0)).count() == 0
 
 
+def test_beta_quantiles_are_exact(spark):
+    """For whole parameters, the beta distribution function is a binomial tail."""
+    cases = [(1, 1), (1, 40), (40, 1), (3, 5), (200, 300), (900, 20)]
+    frame = spark.createDataFrame([(float(a), float(b)) for a, b in cases], "alpha double, beta double")
+    for probability in (0.05, 0.5):
+        for row in url_filter.with_beta_quantile(frame, "x", probability).collect():
+            a, n, x = int(row["alpha"]), int(row["alpha"] + row["beta"]) - 1, row["x"]
+            assert sum(comb(n, i) * x ** i * (1 - x) ** (n - i) for i in range(a, n + 1)) == pytest.approx(probability, abs=0.003)
+    tiny = spark.createDataFrame([(1e-3, 5.0), (5.0, 1e-3), (1e9, 1e9)], "alpha double, beta double")
+    got = [r["x"] for r in url_filter.with_beta_quantile(tiny, "x", 0.05).collect()]
+    assert got[0] < 1e-6 and got[1] > 0.99 and got[2] == pytest.approx(0.5, abs=1e-4)
+
+
+def test_host_reputation_is_the_plain_posterior(spark):
+    counts = {"a.bad.com": (40, 42), "b.bad.com": (3, 3), "new.bad.com": (0, 0), "good.com": (1, 90), "x.one.co.uk": (5, 9),
+              "two.co.uk": (0, 7), "localhost": (1, 1), "": (0, 2)}
+    domain_of = {"a.bad.com": "bad.com", "b.bad.com": "bad.com", "new.bad.com": "bad.com", "x.one.co.uk": "one.co.uk"}
+    suffix_of = {"bad.com": "com", "good.com": "com", "one.co.uk": "co.uk", "two.co.uk": "co.uk"}
+    rows = [(host, i < blocked) for host, (blocked, seen) in counts.items() for i in range(seen)] + [("new.bad.com", None)]
+
+    def summed(level, parent_of):
+        total = defaultdict(lambda: (0, 0))
+        for key, (blocked, seen) in level.items():
+            above = parent_of.get(key, key)
+            total[above] = (total[above][0] + blocked, total[above][1] + seen)
+        return total
+
+    def shrunk(level, parent_of, means):
+        prior = {key: means[parent_of.get(key, key)] for key in level}
+        known = {key: c for key, c in level.items() if c[1]}
+        excess = sum((k - n * prior[key]) ** 2 / (n * prior[key] * (1 - prior[key])) - 1 for key, (k, n) in known.items())
+        correlation = excess / sum(n - 1 for _, n in known.values())
+        strength = min(1000.0, max(0.5, 1 / correlation - 1)) if correlation > 0 else 1000.0
+        return {key: (k + strength * prior[key]) / (n + strength) for key, (k, n) in level.items()}
+
+    domains = summed(counts, domain_of)
+    suffixes = summed(domains, suffix_of)
+    everything = {key: "all" for key in suffixes}
+    (blocked, seen), = summed(suffixes, everything).values()
+    means = shrunk(counts, domain_of, shrunk(domains, suffix_of, shrunk(suffixes, everything, {"all": (blocked + 1) / (seen + 2)})))
+    got = {r["host"]: r for r in url_filter.host_reputation(spark.createDataFrame(rows, "host string, blocked boolean")).collect()}
+    assert {host: r["share"] for host, r in got.items()} == pytest.approx(means)
+    assert all(0 <= r["bound"] < r["share"] for r in got.values())
+
+
 def test_archives_return_every_page(spark):
     long = "é<p>" * 400
     rows = [(1, "http://a/%0A\n", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", long + "x")]
