@@ -39,27 +39,33 @@ CLOSED_BY_NEXT = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr"
 MAIN = frozenset("article main".split())
 FRAME_TAGS = frozenset("nav footer aside form button select dialog menu".split())
 # Names of classes, ids and roles that declare something other than the article.
-FRAME_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
+FRAME_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs colophon comment comments complementary
 consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices notification
 popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe toolbar
 widget""".split())
 # Words that say how something is laid out, not what it is: "comment-list" is about comments, "social-history" about history.
 LAYOUT_NAMES = frozenset("""area bar block body bottom box button buttons col column container content form group icons inner
 item items left links list main outer panel right row section signup slot top unit wrap wrapper""".split())
+# Both written as one word, as in "commentlist" and "cookiebar".
+JOINED_NAMES = frozenset(about + layout for about in FRAME_NAMES for layout in LAYOUT_NAMES)
+# Names of a site's header. An article may have a header of its own, which stays.
+HEADER_NAMES = frozenset("header masthead".split())
 # Running text, labels and cells belong to the block around them and are not judged alone.
 PARTS = INLINE | frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 hgroup label legend li summary tbody td tfoot th "
                            "thead tr".split())
 MOST = 2 / 3
-NODE = "host string, page long, nodes array<struct<path: long, content: long, layout: long>>"
+NODE = "host string, page long, nodes array<struct<path: long, content: long, layout: long, running: boolean>>"
 
 
 class Element:
     """An open element: its place in the style tree, a running hash of what it holds, and its amounts of text."""
 
-    __slots__ = ("tag", "path", "parent", "frame", "main", "inside_main", "judged", "content", "layout", "size", "clear", "core")
+    __slots__ = ("tag", "path", "parent", "frame", "main", "inside_main", "judged", "running", "content", "layout", "size",
+                 "clear", "core")
 
-    def __init__(self, tag: str, path: int, parent: int, frame: bool, main: bool, inside_main: bool, judged: bool):
-        self.tag, self.path, self.parent, self.frame = tag, path, parent, frame
+    def __init__(self, tag: str, path: int, parent: int, frame: bool, main: bool, inside_main: bool, judged: bool,
+                 running: bool = False):
+        self.tag, self.path, self.parent, self.frame, self.running = tag, path, parent, frame, running
         self.main, self.inside_main, self.judged = main, inside_main, judged
         self.content = self.layout = 0
         # Characters in all, outside frame elements below, and of these in an article.
@@ -75,7 +81,7 @@ def names_frame(names: str) -> bool:
     """True if what one of the names is about, its last word that tells more than layout, is a part of the frame."""
     for name in names.lower().split():
         telling = [word for word in NAME_PART.findall(name) if word not in LAYOUT_NAMES]
-        if telling and telling[-1] in FRAME_NAMES:
+        if telling and (telling[-1] in FRAME_NAMES or telling[-1] in JOINED_NAMES):
             return True
     return False
 
@@ -151,11 +157,11 @@ def read_page(html: str) -> tuple[list[tuple[int, str]], list[Element]]:
         main = tag in MAIN or names.get("role") == "main"
         inside, named = top.inside_main or main, " ".join(names.values())
         frame = tag not in INLINE and (tag in FRAME_TAGS or names_frame(named) or (
-            not inside and (tag == "header" or "header" in NAME_PART.findall(named.lower()))))
+            not inside and (tag == "header" or not HEADER_NAMES.isdisjoint(NAME_PART.findall(named.lower())))))
         # Numbers in class names tell single elements apart, not kinds of elements.
         kind = NUMBER.sub("", names.get("class", ""))
         elements.append(Element(tag, signed_hash(f"{tag}.{kind}", top.path), stack[-1], frame, main, inside and not frame,
-                                tag not in PARTS and (tag != "p" or bool(kind))))
+                                tag not in PARTS, tag == "p" and not kind))
         stack.append(len(elements) - 1)
     while len(stack) > 1:
         close()
@@ -207,13 +213,14 @@ def page_text(html: str, repeated: frozenset[int] = frozenset()) -> tuple[str, l
 
 
 def style_tree(pages: DataFrame, layout_share: float = 0.1) -> DataFrame:
-    """The merged elements of each host: ``host``, ``node``, ``pages``, ``of_pages`` and ``importance`` (0 to 1).
+    """The merged elements of each host: ``host``, ``node``, ``pages``, ``of_pages``, ``running`` and ``importance`` (0 to 1).
 
     ``pages`` has ``host`` and ``html``. A node is an element's place together
     with its content, found on ``pages`` of the ``of_pages`` distinct pages
     that have the place. Importance is the information of the content, and for
     ``layout_share`` the entropy of the place's layout, as a share of the
-    highest possible.
+    highest possible. ``running`` marks paragraphs without a class, which hold
+    an article's running text as well as notices.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in filter(len, batches):
@@ -221,36 +228,39 @@ def style_tree(pages: DataFrame, layout_share: float = 0.1) -> DataFrame:
             for host, html in zip(batch["host"], batch["html"]):
                 text, kept = page_text(html)
                 if kept:
-                    nodes = sorted({(e.path, e.content, e.layout) for e in kept})
-                    rows.append((host, signed_hash(text), [dict(zip(("path", "content", "layout"), n)) for n in nodes]))
+                    nodes = sorted({(e.path, e.content, e.layout, e.running) for e in kept})
+                    rows.append((host, signed_hash(text), [dict(zip(("path", "content", "layout", "running"), n)) for n in nodes]))
             yield pd.DataFrame(rows, columns=["host", "page", "nodes"])
 
     distinct = pages.select("host", "html").mapInPandas(read, NODE).groupBy("host", "page").agg(F.min("nodes").alias("nodes"))
     # Each page counts once for a place, for its content there, and for its layout there.
     seen = F.array_distinct(F.flatten(F.transform("nodes", lambda n: F.array(
         F.struct(n["path"].alias("path"), F.lit(0).alias("feature"), F.lit(0).cast("long").alias("value")),
-        F.struct(n["path"].alias("path"), F.lit(1).alias("feature"), n["content"].alias("value")),
+        F.struct(n["path"].alias("path"), F.when(n["running"], 3).otherwise(1).alias("feature"), n["content"].alias("value")),
         F.struct(n["path"].alias("path"), F.lit(2).alias("feature"), n["layout"].alias("value"))))))
     counted = (distinct.select("host", F.explode(seen).alias("x")).groupBy("host", "x.path", "x.feature", "x.value")
-               .agg(F.count(F.lit(1)).alias("n")).where((F.col("feature") != 1) | (F.col("n") > 1)))
+               .agg(F.count(F.lit(1)).alias("n")).where(F.col("feature").isin(0, 2) | (F.col("n") > 1)))
     counted = stored(counted, "style-tree-counts")
     layouts, spread = F.sum(F.when(F.col("feature") == 2, F.col("n"))), F.sum(F.when(F.col("feature") == 2, F.col("n") * F.log("n")))
-    places = (counted.where("feature != 1").groupBy("host", "path")
+    places = (counted.where("feature in (0, 2)").groupBy("host", "path")
               .agg(F.max(F.when(F.col("feature") == 0, F.col("n"))).alias("of_pages"),
                    F.when(layouts > 1, (F.log(layouts) - spread / layouts) / F.log(layouts)).otherwise(1.0).alias("layout"))
               .where("of_pages > 1"))
     information = 1 - F.log("n") / F.log("of_pages")
-    return (counted.where("feature = 1").join(places, ["host", "path"])
+    return (counted.where("feature in (1, 3)").join(places, ["host", "path"])
             .select("host", F.col("path").bitwiseXOR(F.shiftleft("value", 15)).alias("node"), F.col("n").alias("pages"), "of_pages",
+                    (F.col("feature") == 3).alias("running"),
                     ((1 - layout_share) * information + layout_share * F.col("layout")).alias("importance")))
 
 
-def extract_text(pages: DataFrame, min_importance: float = 0.3, min_pages: int = 5) -> DataFrame:
+def extract_text(pages: DataFrame, min_importance: float = 0.3, min_pages: int = 5, running_share: float = 0.8) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
     Elements that declare nothing are cut only if at least ``min_pages``
     distinct pages of the host, and a twentieth of those with such an element,
-    have them with the same content. Character references are decoded, white
+    have them with the same content. Articles quote the same passages, so a
+    paragraph without a class is cut only if it is on ``running_share`` of the
+    pages with such paragraphs. Character references are decoded, white
     space is one space, and blocks are joined by one space. NULL or empty pages
     have empty text; pages without a URL form one host; repeated rows are kept.
     """
@@ -259,7 +269,7 @@ def extract_text(pages: DataFrame, min_importance: float = 0.3, min_pages: int =
     # A page has a bounded number of nodes on a twentieth of all pages, so a host's list does not grow with its pages.
     cut = stored(style_tree(sources)
                  .where((F.col("importance") < min_importance) & (F.col("pages") >= min_pages)
-                        & (F.col("pages") * 20 >= F.col("of_pages")))
+                        & (F.col("pages") >= F.when(F.col("running"), running_share).otherwise(0.05) * F.col("of_pages")))
                  .groupBy("host").agg(F.collect_set("node").alias("cut")), "style-tree")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

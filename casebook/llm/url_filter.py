@@ -68,16 +68,19 @@ def prior_strength(level: DataFrame, default: float = 20.0, least: float = 0.5,
     return most if correlation * (1 + most) <= 1 else max(least, 1 / correlation - 1)
 
 
-def shrink(level: DataFrame, above: DataFrame, parent: str) -> DataFrame:
-    """Add ``alpha`` and ``beta``: a level's outcomes on top of a prior with its parent's mean."""
-    means = above.select(F.col(parent), (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("prior"))
-    with_prior = level.join(means, parent)
-    strength = prior_strength(with_prior)
-    return with_prior.withColumns({
+def shrink(level: DataFrame) -> DataFrame:
+    """Add ``alpha`` and ``beta``: a level's outcomes on top of a prior with the mean ``prior``."""
+    strength = prior_strength(level)
+    return level.withColumns({
         "alpha": F.col("blocked") + strength * F.col("prior"),
         "beta": F.col("seen") - F.col("blocked") + strength * (1 - F.col("prior"))}).drop("prior")
 
 
+def shares(level: DataFrame, key: str) -> DataFrame:
+    """The posterior means of a level, as priors of the level below."""
+    return level.select(key, (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("prior"))
+
+
 def with_beta_quantile(df: DataFrame, name: str, probability: float, cells: int = 256) -> DataFrame:
     """Add the quantile at ``probability`` of the beta distribution with parameters ``alpha`` and ``beta``.
 
@@ -116,10 +119,12 @@ def host_reputation(outcomes: DataFrame, probability: float = 0.05) -> DataFrame
                    .withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.", "")), "host-outcomes")
     sums = [F.sum("blocked").alias("blocked"), F.sum("seen").alias("seen")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
-    suffixes = domains.groupBy("suffix").agg(*sums).withColumn("all", F.lit(0))
-    everything = (suffixes.groupBy("all").agg(*sums)
-                  .select("all", (F.col("blocked") + 1.0).alias("alpha"), (F.col("seen") - F.col("blocked") + 1.0).alias("beta")))
-    levels = shrink(hosts, shrink(domains, shrink(suffixes, everything, "all"), "suffix"), "domain")
+    suffixes = domains.groupBy("suffix").agg(*sums)
+    every = hosts.agg(*sums).first()
+    overall = ((every["blocked"] or 0) + 1) / ((every["seen"] or 0) + 2)
+    suffix_level = shrink(suffixes.withColumn("prior", F.lit(overall)))
+    domain_level = shrink(domains.join(shares(suffix_level, "suffix"), "suffix"))
+    levels = shrink(hosts.join(shares(domain_level, "domain"), "domain"))
     share = F.col("alpha") / (F.col("alpha") + F.col("beta"))
     return with_beta_quantile(levels, "bound", probability).select("host", share.alias("share"), "bound")
 

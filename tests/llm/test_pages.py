@@ -73,6 +73,22 @@ def test_repeated_parts_of_an_article_are_cut(spark):
     assert texts_of(spark, htmls) == [f"Story number {i} is told here" for i in range(12)]
 
 
+def test_notices_in_plain_paragraphs_are_cut_and_shared_passages_stay(spark):
+    passage = "<p>A passage that several stories quote</p>"
+    htmls = [f"<body><p>We use cookies</p><div><p>Story number {i}</p>{passage if i % 2 else ''}<p>It ends with {i}</p></div>"
+             f"<p>&copy; 2020 The Site</p></body>" for i in range(12)]
+    quoted = " A passage that several stories quote"
+    assert texts_of(spark, htmls) == [f"Story number {i}{quoted if i % 2 else ''} It ends with {i}" for i in range(12)]
+
+
+def test_names_written_as_one_word(spark):
+    assert texts_of(spark, [
+        "<div class='masthead'>The Site</div><div class='cookiebar'>We use cookies</div><article><p>The story of a long day</p>"
+        "<ol class='commentlist'><li>First!</li></ol></article>",
+        "<article><div class='masthead'>How papers print their names</div><p class='address'>A street</p></article>",
+    ]) == ["The story of a long day", "How papers print their names A street"]
+
+
 def test_url_rules_and_reputation(spark):
     cases = [("https://Example.ORG/es/1?x", "example.org", "/es/1", "example.org/es/", "block"),
              ("https://a.example.org/en/12", "a.example.org", "/en/12", "example.org/en/1", "block"),
