@@ -8,11 +8,17 @@ stage still finds its input.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.session import ensure_checkpoint_dir
+from casebook.sources.storage import delete_path
+
+# Folders written inside each open intermediate_tables block, innermost last.
+_written: list[list[str]] = []
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,10 +39,27 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, purpose)
+    if _written:
+        _written[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove every table that :func:`stored` writes inside the block when the block ends.
+
+    What is needed afterwards must be written by the block itself. Tables
+    written elsewhere, or by other runs, are left alone.
+    """
+    _written.append([])
+    try:
+        yield
+    finally:
+        for path in _written.pop():
+            delete_path(spark, path)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents kept for measuring a classifier, never for fitting it."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))

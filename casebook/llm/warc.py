@@ -23,6 +23,7 @@ from casebook.llm.storage import new_folder, stored
 
 DICTIONARY_MAGIC = 0x184D2A5D
 SCHEME = re.compile(r"[a-zA-Z][\w+.-]*:")
+S3_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("url string, page_id string, record_type string, refers_to string, payload_digest string, "
@@ -34,8 +35,17 @@ class ArchiveError(ValueError):
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI that all executors share, and the path on it."""
-    return fs.FileSystem.from_uri(path if SCHEME.match(path) else f"file://{path}")
+    """The file system of a path or URI that all executors share, and the path on it.
+
+    Addresses are read as Spark writes them: unescaped, and with ``s3a`` or
+    ``s3n`` for S3. HDFS needs its native client library on every executor.
+    """
+    scheme, _, rest = path.partition(":") if SCHEME.match(path) else ("file", "", path)
+    if scheme.lower() == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    authority, _, name = rest.removeprefix("//").partition("/")
+    files, root = fs.FileSystem.from_uri(f"{S3_SCHEMES.get(scheme.lower(), scheme)}://{authority}/")
+    return files, f"{root.rstrip('/')}/{name}"
 
 
 def dictionary_frame(dictionary: bytes) -> bytes:

@@ -15,7 +15,8 @@ from casebook.llm import quality, toxicity
 from casebook.llm.decontaminate import remove_leaks
 from casebook.llm.packing import pack_documents
 from casebook.llm.simhash import keep_first_of_each
-from casebook.llm.storage import read_corpus, stored
+from casebook.llm.storage import intermediate_tables, new_folder, read_corpus
+from casebook.sources.storage import delete_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,8 +54,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``."""
-    docs = read_corpus(spark, folder, "documents")
+    """Apply all stages to the documents in ``folder``.
+
+    Only the last stage's result stays in shared storage: a stage's input and
+    the tables it stored on its way are removed once its result is written.
+    """
+    docs, previous = read_corpus(spark, folder, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), f"stage-{name.replace(' ', '-')}")
+        path = new_folder(spark, f"stage-{name.replace(' ', '-')}")
+        with intermediate_tables(spark):
+            result = stage(spark, docs, folder)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
+        if previous:
+            delete_path(spark, previous)
+        previous = path
     return docs

@@ -2,7 +2,9 @@
 
 import io
 from collections import defaultdict
+from hashlib import sha1
 from math import comb
+from types import SimpleNamespace
 
 import pytest
 
@@ -164,6 +166,25 @@ def test_archives_return_every_page(spark):
     assert warc.archive_round_trip(spark, pages(spark, rows).limit(0)).count() == 0
 
 
+def test_archive_addresses(monkeypatch, spark, tmp_path):
+    for path in ("/a b/c%20d", "file:/a b/c%20d", "file:///a b/c%20d"):
+        assert warc.locate(path)[1] == "/a b/c%20d"
+    roots = {"s3://bucket/": "bucket", "hdfs://name:8020/": "/"}
+    monkeypatch.setattr(warc, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=lambda uri: (uri, roots[uri]))))
+    assert warc.locate("s3a://bucket/a b/c") == ("s3://bucket/", "bucket/a b/c")
+    assert warc.locate("hdfs://name:8020/a/b") == ("hdfs://name:8020/", "/a/b")
+    monkeypatch.undo()
+    archives = warc.write_archives(pages(spark, [(1, "u", "x")]), f"{tmp_path}/with space")
+    assert [r["payload"] for r in warc.read_archives(archives).collect()] == [b"x"]
+
+
+def test_digests_and_very_long_pages(spark):
+    texts = {1: "é" * 3_000_000, 2: "", 3: None, 4: "short\r\n\r\nHTTP/1.1 200 OK"}
+    got = warc.archive_round_trip(spark, pages(spark, [(i, "u", text) for i, text in texts.items()])).collect()
+    assert {r["page_id"]: (r["payload_bytes"], r["payload_digest"]) for r in got} == {
+        i: (len((text or "").encode()), sha1((text or "").encode()).hexdigest()) for i, text in texts.items()}
+
+
 def test_damaged_archives_are_refused():
     import zstandard
 

@@ -6,7 +6,8 @@ import random
 import pytest
 
 import corpus_pipeline
-from casebook.llm.storage import read_corpus
+from casebook.llm.storage import new_folder, read_corpus, stored
+from casebook.sources.storage import list_children
 
 WORDS = "the river runs past old stone houses while people walk along its green banks every quiet evening".split()
 LEAK = "Which tall lamp lights the narrow harbour after the winter storm\nthe red one by the pier"
@@ -43,7 +44,7 @@ def test_each_stage_drops_what_it_should_and_no_more(spark, corpus):
     docs = read_corpus(spark, folder, "documents")
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = corpus_pipeline.stored(stage(spark, docs, folder), "test-stage")
+        docs = stored(stage(spark, docs, folder), "test-stage")
         assert docs.columns == columns
         kept[name] = [(r["doc_id"], r["text"]) for r in docs.collect()]
     poor = [r for r in kept["quality"] if "$$$" in r[1]]
@@ -61,7 +62,11 @@ def test_each_stage_drops_what_it_should_and_no_more(spark, corpus):
 def test_whole_run_packs_what_is_kept(spark, corpus):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("needs TOKENIZER_DIR")
+    shared = new_folder(spark, "x").rsplit("/", 1)[0]
+    before = set(list_children(spark, shared))
     packed = corpus_pipeline.run(spark, corpus[0]).toPandas()
+    left = set(list_children(spark, shared)) - before
+    assert len(left) == 1 and min(left).startswith("stage-packing-")
     assert packed["length"].sum() > 0 and (packed["offset"] + packed["length"] <= 2048).all()
     assert not {900, 901, 902} & set(packed["doc_id"].dropna())
 
