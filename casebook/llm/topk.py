@@ -20,6 +20,8 @@ from casebook.llm.storage import stored
 
 BLOCK = "block long, n int, ids binary, rows binary, weights binary"
 QUERIES = "n int, ids binary, blocks binary, rows binary, weights binary"
+# Queries whose scores are added up together; few enough for the score array to stay in the processor's cache.
+SCORED_AT_ONCE = 16
 
 
 def accumulate(queries: np.ndarray, postings: np.ndarray) -> np.ndarray:
@@ -142,8 +144,8 @@ def top_matches(vectors: DataFrame, k: int = 5, query_every: int = 50, scale: fl
                 query_block = np.frombuffer(own_blocks, dtype=np.int64)
                 candidate_ids, _, postings = unpack(c_n, c_ids, c_rows, c_weights)
                 found = []
-                for start in range(0, n, 256):
-                    scores = accumulate(wanted[:, start:start + 256].T, postings)
+                for start in range(0, n, SCORED_AT_ONCE):
+                    scores = accumulate(wanted[:, start:start + SCORED_AT_ONCE].T, postings)
                     for i, row in enumerate(scores, start):
                         here = query_block[i] == c_block
                         best = select_best(row, k + here)
