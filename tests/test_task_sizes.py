@@ -30,3 +30,9 @@ def test_purchase_counts_are_dealt_to_tasks(tables):
     counts = loyalty.purchase_counts(tables[0])
     assert largest_task(counts) < 800
     assert counts.agg(F.sum("n")).first()[0] == 4000
+
+
+def test_ledger_is_written_by_tasks_of_bounded_size(spark, tables, tmp_path):
+    ledger = publishing.publish_points_ledger(spark, *tables, str(tmp_path))
+    assert ledger.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1200
+    assert ledger.count() == 4000
