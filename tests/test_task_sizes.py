@@ -32,6 +32,12 @@ def test_purchase_counts_are_dealt_to_tasks(tables):
     assert counts.agg(F.sum("n")).first()[0] == 4000
 
 
+def test_customer_days_are_dealt_to_tasks(tables):
+    days = loyalty.customer_day_facts(*tables[:2])
+    assert largest_task(days) < 800
+    assert days.agg(F.sum("spent")).first()[0] == 1334 * 10 + 1333 * 12 + 1333 * 15
+
+
 def test_ledger_is_written_by_tasks_of_bounded_size(spark, tables, tmp_path):
     ledger = publishing.publish_points_ledger(spark, *tables, str(tmp_path))
     assert ledger.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1200
