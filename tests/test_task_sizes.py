@@ -38,6 +38,13 @@ def test_customer_days_are_dealt_to_tasks(tables):
     assert days.agg(F.sum("spent")).first()[0] == 1334 * 10 + 1333 * 12 + 1333 * 15
 
 
+def test_scores_read_the_purchases_once(spark, tables, tmp_path):
+    tables[0].write.parquet(f"{tmp_path}/purchases")
+    scores = loyalty.customer_scores(spark.read.parquet(f"{tmp_path}/purchases"), tables[1])
+    assert not scores.inputFiles()
+    assert scores.count() == 2000
+
+
 def test_ledger_is_written_by_tasks_of_bounded_size(spark, tables, tmp_path):
     ledger = publishing.publish_points_ledger(spark, *tables, str(tmp_path))
     assert ledger.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1200
