@@ -5,6 +5,8 @@ name, an owner address); links chain, so the groups are the connected
 components of the entity-token graph. The components are found with
 DataFrame joins and aggregates only:
 
+* each entity is first linked to the smallest entity with the same token, which
+  takes the token's place; entities that share no token need no rounds;
 * each token takes the smallest label of its entities, each entity the
   smallest label of its tokens (a min-aggregate, combined map-side, so a
   token shared by a huge number of entities is no hot spot);
@@ -33,8 +35,13 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Labels only ever get smaller, so the rounds end by themselves.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    links = links.select("node", "token").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
+    nodes = nodes.select("node").distinct()
+    links = links.select("node", "token").join(nodes, "node", "left_semi")
+    # The smallest node of a shared token stands for it; this keeps all chains, with fewer and shorter links.
+    shared = (links.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+              .where("hub < last").select("token", "hub"))
+    links = links.join(shared, "token").select("node", F.col("hub").alias("token")).distinct().checkpoint()
+    labels = links.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
     while True:
         token_label = (links.join(labels, "node")
                        .groupBy("token").agg(F.min("component").alias("token_component")))
@@ -52,4 +59,4 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
                    .where(F.col("component") != F.col("__old")).limit(1).count())
         labels = jumped
         if not changed:
-            return labels
+            return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

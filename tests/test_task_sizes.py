@@ -49,3 +49,18 @@ def test_ledger_is_written_by_tasks_of_bounded_size(spark, tables, tmp_path):
     ledger = publishing.publish_points_ledger(spark, *tables, str(tmp_path))
     assert ledger.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1200
     assert ledger.count() == 4000
+
+
+def test_nodes_that_share_nothing_take_no_part_in_the_rounds(spark, monkeypatch):
+    nodes = spark.range(1000).select(F.col("id").alias("node"))
+    links = nodes.select("node", F.greatest("node", F.lit(3)).alias("token"))
+    stored, keep = [], type(nodes).checkpoint
+
+    def checkpoint(rows, *options):
+        stored.append(rows.count())
+        return keep(rows, *options)
+
+    monkeypatch.setattr(type(nodes), "checkpoint", checkpoint)
+    labels = {r["node"]: r["component"] for r in label_components(nodes, links).collect()}
+    assert labels == {i: i if i > 3 else 0 for i in range(1000)}
+    assert max(stored) == 4
