@@ -25,6 +25,8 @@ from casebook.llm.storage import stored
 
 NONE, UNKNOWN = "none", "unknown licence"
 LINE_WORDS = 12
+# So few words, without a legal term, tell no licence.
+FEW_WORDS = 4
 
 # Short notices by which texts declare a licence, by family.
 NOTICES = {
@@ -94,7 +96,7 @@ The school gave free software to all of its students.
 The film is in the public domain and was shown for free.
 Copyright law protects writers for many years after their death.
 A heat wave covered the region and crops were lost.""".splitlines()
-# Lines without any of these are no licence; the others are judged by the classifier.
+# Legal terms. Lines of the corpus with any of these are not taken as examples of ordinary text.
 TERMS = (r"(?i)licen[sc]|copyright|warrant|redistribut|liab|infring|patent|contributor|derivative|covered|public domain|"
          r"permission|free software|source code|endorse|modifi|\bcc0?\b|\bgfdl\b|gpl\b")
 
@@ -104,15 +106,14 @@ def normal_words(text: Column) -> Column:
     return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
 
 
-def ngrams(words: Column, longest: int = 2) -> Column:
-    """The distinct n-grams of one to ``longest`` words, each framed by spaces."""
-    parts = F.split(F.trim(words), " ")
-
-    def runs(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(parts) - n + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.concat(F.lit(" "), F.array_join(F.slice(parts, i, n), " "), F.lit(" ")))
-
-    return F.array_distinct(F.concat(*map(runs, range(1, longest + 1))))
+def with_ngrams(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``grams``, the single words and pairs of words of ``words``, each framed by spaces."""
+    space = F.lit(" ")
+    single = F.transform("parts", lambda word: F.concat(space, word, space))
+    pairs = F.zip_with(F.slice("parts", 1, F.size("parts") - 1), F.slice("parts", 2, F.size("parts") - 1),
+                       lambda word, following: F.concat(space, word, space, following, space))
+    return (texts.withColumn("parts", computed_once(F.split(F.trim("words"), " ")))
+            .withColumn("grams", F.concat(single, pairs)).drop("parts"))
 
 
 @cache
@@ -140,7 +141,7 @@ class LicenceModel:
 
     def score(self, paragraphs: DataFrame) -> DataFrame:
         """``paragraphs`` with ``odds``, the calibrated probability of each class in the order of ``classes``."""
-        counted = self.grams.transform(paragraphs.withColumn("grams", ngrams(F.col("words"))))
+        counted = self.grams.transform(with_ngrams(paragraphs))
         scored = self.weights.transform(counted).withColumn("raw", computed_once(vector_to_array("rawPrediction")))
         powers = F.transform("raw", lambda x: F.exp((x - F.array_max("raw")) / self.temperature))
         scored = scored.withColumn("powers", computed_once(powers))
@@ -176,11 +177,9 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def lines_of(documents: DataFrame, terms: str = "") -> DataFrame:
-    """The lines of every text that match ``terms``: ``doc_id``, ``paragraph`` (from 0), ``text`` and ``words``."""
-    numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("paragraph"), line.alias("text")))
-    matching = F.filter(numbered, lambda line: F.rlike(line["text"], F.lit(terms)))
-    return (documents.select("doc_id", F.inline(matching))
+def lines_of(documents: DataFrame) -> DataFrame:
+    """The lines of every text: ``doc_id``, ``paragraph`` (from 0), ``text`` and ``words``."""
+    return (documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
             .withColumn("words", normal_words(F.col("text"))).where("length(words) > 2"))
 
 
@@ -221,17 +220,20 @@ def fit(documents: DataFrame, notices: dict[str, list[str]] | None = None, max_d
     taught = taught_texts(documents.sparkSession, classes, known)
     chosen = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     # Any line with such a term may be a licence itself; the ordinary use of the terms is taught by ORDINARY.
+    # So may a line that a known text holds word for word.
+    printed = taught.where("template is not null").select(F.col("words").alias("licence"))
+    part_of_licence = F.contains("licence", "words") & (F.size(F.split(F.trim("words"), " ")) > FEW_WORDS)
     ordinary = (lines_of(documents.join(F.broadcast(chosen), "doc_id")).select("words").distinct()
-                .where(~F.rlike("words", F.lit(TERMS))).orderBy(F.xxhash64("words"), "words").limit(max_paragraphs))
+                .where(~F.rlike("words", F.lit(TERMS))).join(F.broadcast(printed), part_of_licence, "left_anti").orderBy(F.xxhash64("words"), "words").limit(max_paragraphs))
     ordinary = stored(ordinary.select(F.lit(0.0).alias("label"), "words"), "ordinary-lines")
     # Notices also occur amid other text, so short ones are shown again behind ordinary words.
     amid = F.concat("words", F.lit("the river runs past old stone houses while people walk along its banks "))
     mixed = taught.where("label > 0 and length(words) < 150").select("label", amid.alias("words")).distinct()
     # The licences themselves are all trained on; an eighth of the rest is kept for the temperature.
     kept = F.pmod(F.xxhash64("words"), F.lit(8)) == 0
-    examples = stored(taught.select("label", "words", F.lit(False).alias("kept"))
-                      .unionByName(mixed.unionByName(ordinary).withColumn("kept", kept))
-                      .withColumn("grams", ngrams(F.col("words"))).coalesce(4), "licence-examples")
+    examples = stored(with_ngrams(taught.select("label", "words", F.lit(False).alias("kept"))
+                                  .unionByName(mixed.unionByName(ordinary).withColumn("kept", kept)))
+                      .coalesce(4), "licence-examples")
     grams = HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True)
     # Every class weighs the same, however long its licences are.
     trained = examples.where(~F.col("kept"))
@@ -270,19 +272,23 @@ def find_licences(documents: DataFrame, model: LicenceModel | None = None, notic
     ``text``. The classifier names the family. A family whose texts share less
     than ``min_match`` with the paragraph is not confirmed, and becomes
     ``unknown licence``, as do paragraphs that the classifier gives to that
-    class. Those below ``min_probability`` are ordinary text and left out. NULL
+    class, if they use a legal term. Every line is judged; those below
+    ``min_probability`` are ordinary text and left out. NULL
     and empty texts have no paragraphs; repeated rows are reported each.
     """
-    lines = stored(lines_of(documents, TERMS), "licence-lines")
     model = model or fit(documents, notices)
-    # Licences repeat word for word, so each different line is judged once.
     likeliest = F.array_max(F.slice("odds", 2, len(model.classes)))
-    judged = stored(model.score(lines.select("words").distinct())
-                    .select("words", (1 - F.get("odds", F.lit(0))).alias("probability"),
-                            (F.array_position("odds", likeliest) - 1).cast("int").alias("class"))
-                    .where(F.col("probability") >= min_probability), "judged-lines")
+    lines = stored(model.score(lines_of(documents))
+                   .withColumn("probability", 1 - F.get("odds", F.lit(0))).where(F.col("probability") >= min_probability)
+                   .withColumn("class", (F.array_position("odds", likeliest) - 1).cast("int")).drop("odds"), "licence-lines")
+    # Licences repeat word for word, so each different line is compared once.
+    judged = lines.groupBy("words").agg(F.first("class").alias("class"), F.first("probability").alias("probability"))
     name = F.get(F.array(*map(F.lit, model.classes)), F.col("class"))
     named = judged.join(model.confirm(judged), "words", "left").select(
         "words", F.when(F.col("template_match") >= min_match, name).otherwise(UNKNOWN).alias("family"), "probability",
         F.coalesce("template_match", F.lit(0.0)).alias("template_match"))
-    return lines.join(named, "words").select("doc_id", "paragraph", "family", "probability", "template_match", "text")
+    # What is like no known text is an unknown licence only where it speaks in legal terms.
+    found = lines.select("doc_id", "paragraph", "text", "words").join(named, "words")
+    like_known = (F.col("template_match") >= min_match) & (F.size(F.split(F.trim("words"), " ")) > FEW_WORDS)
+    return found.where(like_known | F.rlike("text", F.lit(TERMS))).select(
+        "doc_id", "paragraph", "family", "probability", "template_match", "text")

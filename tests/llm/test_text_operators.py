@@ -183,3 +183,10 @@ def test_licence_lines_never_seen_as_such_are_named(spark):
     odd = texts(spark, [*ODD, (7, long_text), (7, long_text)])
     assert [(r[0], r[1], r[2]) for r in licences.find_licences(odd, model).collect()] == [(7, 1, "mit")] * 2
     assert licences.find_licences(plain.limit(0), model).count() == 0
+
+
+def test_licence_lines_without_legal_terms_are_found(spark):
+    plain = [(i, f"The {word} stood by the old harbour wall\nand nobody came to see it.") for i, word in enumerate(["boat", "horse", "cart"] * 5)]
+    said = (100, "A quiet day.\nto whom the Software is furnished to do so, subject to the following conditions:")
+    got = licences.find_licences(texts(spark, [*plain, said]))
+    assert [(r["doc_id"], r["paragraph"], r["family"]) for r in got.collect()] == [(100, 1, "mit")]
