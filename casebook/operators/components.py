@@ -7,15 +7,14 @@ DataFrame joins and aggregates only:
 
 * each entity is first linked to the smallest entity with the same token, which
   takes the token's place; entities that share no token need no rounds;
-* each token takes the smallest label of its entities, each entity the
-  smallest label of its tokens (a min-aggregate, combined map-side, so a
-  token shared by a huge number of entities is no hot spot);
-* each entity then jumps to its label's label (pointer jumping), which
-  shortens long chains geometrically;
-* the loop stops when no label changes; the driver only sees that count.
-
-Each round's labels are checkpointed to the shared checkpoint folder, which
-keeps the plan small and lets a lost executor's work be recovered from
+* in each round every entity is merged into the first of all entities it shares a
+  token with, in an order that is shuffled anew for each round, and tokens left
+  with a single entity drop out. Long chains shrink by a constant share a round,
+  so all rounds together move about as much as the first few;
+* the merges are then followed back from the last round to the first.
+
+Each round's links and merges are checkpointed to the shared checkpoint folder,
+which keeps the plan small and lets a lost executor's work be recovered from
 storage instead of from the first round.
 """
 
@@ -32,7 +31,7 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``nodes`` has one column ``node``; ``links`` has ``node`` and ``token``
     (nodes sharing a token are connected). Returns ``node``, ``component``.
-    Labels only ever get smaller, so the rounds end by themselves.
+    Every round merges at least two nodes, so the rounds end by themselves.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     nodes = nodes.select("node").distinct()
@@ -41,22 +40,22 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     shared = (links.groupBy("token").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
               .where("hub < last").select("token", "hub"))
     links = links.join(shared, "token").select("node", F.col("hub").alias("token")).distinct().checkpoint()
-    labels = links.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
+    merges = []
     while True:
-        token_label = (links.join(labels, "node")
-                       .groupBy("token").agg(F.min("component").alias("token_component")))
-        via_tokens = (links.join(token_label, "token")
-                      .groupBy("node").agg(F.min("token_component").alias("candidate")))
-        stepped = (labels.join(via_tokens, "node", "left")
-                   .select("node", F.least("component", F.coalesce("candidate", "component"))
-                           .alias("component")))
-        target = stepped.select(F.col("node").alias("__label_node"), F.col("component").alias("__label_of_label"))
-        jumped = (stepped.join(target, stepped["component"] == target["__label_node"], "left")
-                  .select("node", F.least("component", F.coalesce("__label_of_label", "component"))
-                          .alias("component"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("component", "__old"), "node")
-                   .where(F.col("component") != F.col("__old")).limit(1).count())
-        labels = jumped
-        if not changed:
-            return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        place = F.struct(F.xxhash64("node", F.lit(len(merges))).alias("place"), "node")
+        first = (links.groupBy("token").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                 .where("first < last").select("token", "first"))
+        links = links.join(first, "token").checkpoint()
+        if links.isEmpty():
+            break
+        merges.append(links.groupBy("node").agg(F.min("first")["node"].alias("into")).checkpoint())
+        links = links.join(merges[-1], "node").select(F.col("into").alias("node"), "token").distinct()
+    if not merges:
+        return nodes.select("node", F.col("node").alias("component"))
+    merged = merges.pop()
+    while merges:
+        later = merged.select(F.col("node").alias("into"), F.col("into").alias("end"))
+        merged = merges.pop().join(later, "into", "left").select("node", F.coalesce("end", "into").alias("into")).checkpoint()
+    smallest = merged.groupBy("into").agg(F.min("node").alias("component"))
+    labels = merged.join(smallest, "into").select("node", "component")
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -64,3 +64,18 @@ def test_nodes_that_share_nothing_take_no_part_in_the_rounds(spark, monkeypatch)
     labels = {r["node"]: r["component"] for r in label_components(nodes, links).collect()}
     assert labels == {i: i if i > 3 else 0 for i in range(1000)}
     assert max(stored) == 4
+
+
+def test_rounds_shrink_on_long_chains(spark, monkeypatch):
+    # Made-up chain: each node shares one token with the next, in an order unrelated to their ids.
+    nodes = spark.range(2000).select((F.col("id") * 777 % 2003).alias("node"), "id")
+    links = nodes.select("node", F.explode(F.array("id", F.col("id") + 1)).alias("token"))
+    stored, keep = [], type(nodes).checkpoint
+
+    def checkpoint(rows, *options):
+        stored.append(rows.count())
+        assert sum(stored) < 12 * 4000
+        return keep(rows, *options)
+
+    monkeypatch.setattr(type(nodes), "checkpoint", checkpoint)
+    assert label_components(nodes, links).select("component").distinct().collect() == [(0,)]
