@@ -238,8 +238,10 @@ def fit(documents: DataFrame, notices: dict[str, list[str]] | None = None, max_d
     # Every class weighs the same, however long its licences are.
     trained = examples.where(~F.col("kept"))
     weight = (1 / F.count(F.lit(1))).alias("weight")
-    vectors = (grams.transform(trained.join(trained.groupBy("label").agg(weight), "label"))
-               .select("label", "features", "weight").persist())
+    # Each partition sends the driver a gradient as large as the model at every step. The examples are few, however
+    # many documents there are, so that one partition holds them.
+    vectors = (grams.transform(trained.join(F.broadcast(trained.groupBy("label").agg(weight)), "label"))
+               .select("label", "features", "weight").coalesce(1).persist())
     trainer = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=60,
                                  weightCol="weight")
     weights = trainer.fit(vectors)

@@ -190,3 +190,16 @@ def test_licence_lines_without_legal_terms_are_found(spark):
     said = (100, "A quiet day.\nto whom the Software is furnished to do so, subject to the following conditions:")
     got = licences.find_licences(texts(spark, [*plain, said]))
     assert [(r["doc_id"], r["paragraph"], r["family"]) for r in got.collect()] == [(100, 1, "mit")]
+
+
+def test_licence_training_sends_the_driver_one_gradient_a_step(spark):
+    context = spark.sparkContext
+    context.setJobGroup("licence-training", "fit")
+    try:
+        licences.fit(texts(spark, [(i, f"the river runs past stone house {i}") for i in range(60)]))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("licence-training") for stage in tracker.getJobInfo(job).stageIds]
+    steps = [stage.numTasks for stage in stages if stage and "RDDLossFunction" in stage.name]
+    assert len(steps) > 10 and set(steps) == {1}
